@@ -133,3 +133,9 @@ def half_up(c: Column, places: int) -> Column:
 def pct(part: Column, whole: Column, places: int) -> Column:
     """``part / whole * 100`` in double arithmetic, rounded half up; NULL when whole is 0."""
     return half_up(part.cast("double") / F.nullif(whole, F.lit(0)).cast("double") * 100.0, places)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone touches the wall time."""
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
