@@ -1,0 +1,240 @@
+"""Structured Streaming jobs that keep run statistics, latency, alerts and the index current.
+
+Every stream reads a folder of Parquet files (new files are new rows) with a checkpoint,
+so a stopped job resumes where it left off. Each micro-batch publishes one complete
+result version named by its batch id; Spark re-runs a batch with the same id after a
+failure, and the version is then rewritten, never applied twice. Readers take the newest
+committed version.
+
+Repeated deliveries are removed with streaming deduplication on the natural key. No
+watermark is set: a copy may arrive arbitrarily late and must still count once, so the
+key state is kept for the life of the stream (use the RocksDB state store for large
+histories).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from runlens.operators import chunking, vector_index
+from runlens.operators.service_log import hour_floor
+from runlens.sources.knowledge_base import is_markdown_file
+from runlens.sources.tables import JOB_RUNS, KB_FILES, SERVING_LOG, half_up, pct
+
+
+@dataclass
+class StreamPaths:
+    """Where one streaming job keeps its checkpoint and published versions."""
+
+    root: str
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None,
+                glob: str | None = None) -> DataFrame:
+    """A stream of the rows of Parquet files arriving in the folder ``path``.
+
+    ``glob`` keeps only matching file names, for a folder that holds other tables too.
+    """
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def _run(stream_df: DataFrame, paths: StreamPaths, handler, mode: str, available_now: bool = True):
+    writer = stream_df.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint).foreachBatch(handler)
+    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def _publisher(spark: SparkSession, store: vector_index.VersionedTable):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.publish(batch, batch_id)
+
+    return handle
+
+
+# ---- per-job run statistics ------------------------------------------------------------
+
+def run_stats_stream(runs: DataFrame) -> DataFrame:
+    """Per-job running aggregates over deduplicated runs (complete-mode state)."""
+    distinct = runs.dropDuplicates(["run_id"])
+    return distinct.groupBy("job_id").agg(
+        F.count("run_id").alias("total_runs"),
+        F.count_if(F.col("status") == "SUCCESS").alias("success_runs"),
+        F.count_if(F.col("status") == "FAILED").alias("failed_runs"),
+        F.count_if(F.col("status") == "TIMEDOUT").alias("timedout_runs"),
+        F.count_if(F.col("status") == "CANCELLED").alias("cancelled_runs"),
+        F.sum("duration_seconds").alias("duration_sum"),
+        F.count("duration_seconds").alias("duration_count"),
+        F.min("duration_seconds").alias("min_duration_sec"),
+        F.max("duration_seconds").alias("max_duration_sec"),
+    )
+
+
+def stream_job_stats(spark: SparkSession, jobs: DataFrame, runs_path: str, paths: StreamPaths,
+                     files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
+    """Run the statistics stream to the end of its input; return job stats for every catalog job."""
+    store = vector_index.VersionedTable(spark, paths.table("job_stats"))
+    stream = run_stats_stream(read_stream(spark, runs_path, JOB_RUNS, files_per_batch, glob))
+    _run(stream, paths, _publisher(spark, store), "complete")
+    return job_stats_from_aggregates(jobs, store.read())
+
+
+def job_stats_from_aggregates(jobs: DataFrame, agg: DataFrame | None) -> DataFrame:
+    """Finish the per-job aggregates into job statistics, including jobs without runs."""
+    counts = ["total_runs", "success_runs", "failed_runs", "timedout_runs", "cancelled_runs"]
+    if agg is None:
+        out = jobs.select("job_id")
+        return out.select("job_id", *[F.lit(0).cast("bigint").alias(c) for c in counts],
+                          F.lit(None).cast("double").alias("success_rate_pct"), F.lit(None).cast("double").alias("avg_duration_sec"),
+                          F.lit(None).cast("bigint").alias("min_duration_sec"), F.lit(None).cast("bigint").alias("max_duration_sec"))
+    j = jobs.select("job_id").join(agg, "job_id", "left")
+    avg = F.col("duration_sum") / F.nullif(F.col("duration_count"), F.lit(0))
+    return j.select(
+        "job_id",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        pct(F.col("success_runs"), F.col("total_runs"), 1).alias("success_rate_pct"),
+        half_up(avg, 0).alias("avg_duration_sec"),
+        "min_duration_sec", "max_duration_sec",
+    )
+
+
+# ---- hourly latency --------------------------------------------------------------------
+
+def latency_stream(log: DataFrame) -> DataFrame:
+    distinct = log.dropDuplicates(["request_id"])
+    return distinct.groupBy(hour_floor(F.col("timestamp")).alias("hour")).agg(
+        F.count("request_id").alias("requests"),
+        F.sum("execution_duration_ms").alias("latency_sum"),
+        F.count("execution_duration_ms").alias("latency_count"),
+    )
+
+
+def stream_hourly_latency(spark: SparkSession, log_path: str, paths: StreamPaths, files_per_batch: int | None = None,
+                          glob: str | None = None) -> DataFrame:
+    """Run the latency stream to the end of its input; return requests and mean latency per hour."""
+    store = vector_index.VersionedTable(spark, paths.table("hourly_latency"))
+    stream = latency_stream(read_stream(spark, log_path, SERVING_LOG, files_per_batch, glob))
+    _run(stream, paths, _publisher(spark, store), "complete")
+    agg = store.read()
+    return agg.select(
+        "hour", F.col("requests").cast("bigint").alias("requests"),
+        (F.col("latency_sum") / F.nullif(F.col("latency_count"), F.lit(0))).cast("double").alias("avg_latency_ms"),
+    )
+
+
+# ---- failure alerts ----------------------------------------------------------------------
+
+def streak_alerts(runs: DataFrame, min_streak: int = 3) -> DataFrame:
+    """Runs that are at least the ``min_streak``-th FAILED run in a row for their job."""
+    r = runs.filter(F.col("start_time").isNotNull()).select("run_id", "job_id", "status", "start_time").distinct()
+    order = [F.col("start_time"), F.col("run_id")]
+    failed = F.col("status") == "FAILED"
+    r = r.withColumn("_f", failed).withColumns({
+        "_seq": F.row_number().over(Window.partitionBy("job_id").orderBy(*order)),
+        "_fseq": F.row_number().over(Window.partitionBy("job_id", "_f").orderBy(*order)),
+    })
+    island = Window.partitionBy("job_id", (F.col("_seq") - F.col("_fseq"))).orderBy(*order)
+    pos = r.filter("_f").withColumn("streak_position", F.row_number().over(island).cast("bigint"))
+    return pos.filter(F.col("streak_position") >= min_streak).select("job_id", "run_id", "start_time", "streak_position")
+
+
+def stream_failure_alerts(spark: SparkSession, runs_path: str, paths: StreamPaths, files_per_batch: int | None = None,
+                          glob: str | None = None) -> DataFrame:
+    """Keep alerts for 3+ consecutive failures current as runs arrive, late ones included.
+
+    Each batch stores its rows under its batch id, then recomputes alerts only for the
+    jobs the batch touched, judged on each such job's complete run order, and publishes
+    the union with the unchanged alerts of other jobs. A late run that breaks a streak
+    therefore retracts the alerts after it.
+    """
+    runs_root = paths.table("runs")
+    alerts = vector_index.VersionedTable(spark, paths.table("alerts"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if alerts.has_version(batch_id):
+            return
+        batch.write.mode("overwrite").parquet(f"{runs_root}/batch={batch_id}")
+        touched = batch.select("job_id").distinct()
+        all_runs = spark.read.parquet(runs_root).filter(F.col("batch") <= batch_id).drop("batch")
+        fresh = streak_alerts(all_runs.join(touched, "job_id", "left_semi"))
+        previous = alerts.read()
+        kept = previous.join(touched, "job_id", "left_anti") if previous is not None else None
+        result = fresh if kept is None else kept.unionByName(fresh)
+        alerts.publish(result, batch_id)
+
+    _run(read_stream(spark, runs_path, JOB_RUNS, files_per_batch, glob), paths, handle, "append")
+    out = alerts.read()
+    return out if out is not None else spark.createDataFrame([], "job_id long, run_id long, start_time timestamp_ntz, streak_position long")
+
+
+# ---- vector index ------------------------------------------------------------------------
+
+def _newest_per_path(df: DataFrame) -> DataFrame:
+    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
+    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def stream_vector_index(spark: SparkSession, kb_path: str, paths: StreamPaths, files_per_batch: int | None = None,
+                        glob: str | None = None) -> DataFrame:
+    """Keep the embedded chunk index current while file changes stream in.
+
+    State is the newest known version of every path. A batch merges its rows into that
+    state; only paths whose winning version changed are re-chunked, and only their new or
+    edited chunks are embedded. A late, older version loses to the stored newer one, and a
+    winning deletion removes the path's chunks. State and index are published under the
+    batch id, index last.
+    """
+    state = vector_index.VersionedTable(spark, paths.table("paths"))
+    index = vector_index.VersionedTable(spark, paths.table("index"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if index.has_version(batch_id):
+            return
+        prev_version = index.current_version()
+        prev_state = spark.read.parquet(state.path(prev_version)) if prev_version is not None else None
+        prev_index = index.read()
+        incoming = _newest_per_path(batch.select(*KB_FILES.fieldNames()))
+        merged = incoming if prev_state is None else _newest_per_path(prev_state.unionByName(incoming))
+        new_state = state.publish(merged, batch_id)
+        if prev_state is None:
+            changed = new_state.select("path")
+        else:
+            old = prev_state.select("path", F.col("file_id").alias("_old_id"))
+            changed = new_state.join(old, "path", "left").filter(
+                F.col("_old_id").isNull() | (F.col("_old_id") != F.col("file_id"))
+            ).select("path")
+        live = new_state.join(changed, "path", "left_semi").filter(is_markdown_file(F.col("path")) & ~F.col("deleted"))
+        snapshot = live.select(F.col("path").alias("source_file"), F.col("content").alias("raw_content"))
+        chunks = chunking.chunk_table(snapshot, F.lit(None).cast("timestamp_ntz"))
+        touched = changed.select(F.col("path").alias("source_file"))
+        if prev_index is None:
+            updated, _ = vector_index.refreshed_index(None, chunks)
+            result = updated
+        else:
+            untouched = prev_index.join(touched, "source_file", "left_anti")
+            updated, _ = vector_index.refreshed_index(prev_index.join(touched, "source_file", "left_semi"), chunks)
+            result = untouched.unionByName(updated.select(*vector_index.INDEX_COLUMNS))
+        index.publish(result.select(*vector_index.INDEX_COLUMNS), batch_id)
+
+    _run(read_stream(spark, kb_path, KB_FILES, files_per_batch, glob), paths, handle, "append")
+    out = index.read()
+    return out if out is not None else spark.createDataFrame(
+        [], "source_file string, chunk_index int, job_id long, job_name string, content string, embedding array<float>"
+    )
