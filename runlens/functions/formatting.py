@@ -27,6 +27,15 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body`` as a lambda variable.
+
+    Inside higher-order functions a referenced expression is evaluated again for every
+    element; binding it to a lambda variable first keeps it to one evaluation per row.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def minute_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm``; NULL stays NULL."""
     return F.date_format(_c(ts), "yyyy-MM-dd HH:mm")
@@ -117,12 +126,16 @@ def parse_tags(tags: Column | str) -> Column:
     """
     parsed = F.from_json(_c(tags), "map<string,string>")
     entries = F.coalesce(F.map_entries(parsed), F.array().cast("array<struct<key:string,value:string>>"))
-    keys = F.array_distinct(F.transform(entries, lambda e: e["key"]))
-    values = F.transform(
-        keys,
-        lambda k: F.coalesce(F.element_at(F.filter(entries, lambda e: e["key"] == k), -1)["value"], F.lit("null")),
-    )
-    return F.map_from_arrays(keys, values)
+
+    def dedupe(es: Column) -> Column:
+        keys = F.array_distinct(F.transform(es, lambda e: e["key"]))
+        values = F.transform(
+            keys,
+            lambda k: F.coalesce(F.element_at(F.filter(es, lambda e: e["key"] == k), -1)["value"], F.lit("null")),
+        )
+        return F.map_from_arrays(keys, values)
+
+    return let(entries, dedupe)
 
 
 def format_tags(tags_map: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.session import fresh_dir
 from runlens.sources.tables import load_table
-from runlens.streaming import pipelines
+from runlens.streaming import continuous
 
 
 def _glob(name: str) -> str:
@@ -20,27 +20,27 @@ def _glob(name: str) -> str:
 
 def stream_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-job run statistics kept current from the run-history stream."""
-    paths = pipelines.StreamPaths(fresh_dir(spark, "stream-job-stats"))
+    paths = continuous.StreamPaths(fresh_dir(spark, "stream-job-stats"))
     jobs = load_table(spark, data_dir, "jobs")
-    return pipelines.stream_job_stats(spark, jobs, data_dir, paths, glob=_glob("job_runs"))
+    return continuous.stream_job_stats(spark, jobs, data_dir, paths, glob=_glob("job_runs"))
 
 
 def stream_hourly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests and mean latency kept current from the request-log stream."""
-    paths = pipelines.StreamPaths(fresh_dir(spark, "stream-latency"))
-    return pipelines.stream_hourly_latency(spark, data_dir, paths, glob=_glob("serving_log"))
+    paths = continuous.StreamPaths(fresh_dir(spark, "stream-latency"))
+    return continuous.stream_hourly_latency(spark, data_dir, paths, glob=_glob("serving_log"))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for three or more consecutive failures, kept current from the run stream."""
-    paths = pipelines.StreamPaths(fresh_dir(spark, "stream-alerts"))
-    return pipelines.stream_failure_alerts(spark, data_dir, paths, glob=_glob("job_runs"))
+    paths = continuous.StreamPaths(fresh_dir(spark, "stream-alerts"))
+    return continuous.stream_failure_alerts(spark, data_dir, paths, glob=_glob("job_runs"))
 
 
 def stream_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded chunk index kept current from the stream of knowledge-base changes."""
-    paths = pipelines.StreamPaths(fresh_dir(spark, "stream-index"))
-    return pipelines.stream_vector_index(spark, data_dir, paths, glob=_glob("kb_files"))
+    paths = continuous.StreamPaths(fresh_dir(spark, "stream-index"))
+    return continuous.stream_vector_index(spark, data_dir, paths, glob=_glob("kb_files"))
 
 
 STREAM_HOURLY_LATENCY_SQL = """

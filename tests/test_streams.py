@@ -15,7 +15,7 @@ from runlens.plans import knowledge_base as kbp
 from runlens.plans import run_history as rh
 from runlens.plans import streams as sp
 from runlens.sources.tables import load_table
-from runlens.streaming import pipelines
+from runlens.streaming import continuous
 from tests.compare import assert_same, spark_rows, _norm
 from collections import Counter
 
@@ -66,7 +66,7 @@ def test_restart_gives_same_result(spark, sf0001):
     """Stop after some input, add the rest, restart from the checkpoint: nothing lost or doubled."""
     src, parts = _split_into_files(spark, sf0001, "job_runs", 4, "run_id")
     stream_dir = tempfile.mkdtemp(prefix="stream-restart-")
-    paths = pipelines.StreamPaths(stream_dir)
+    paths = continuous.StreamPaths(stream_dir)
     jobs = load_table(spark, sf0001, "jobs")
     live = tempfile.mkdtemp(prefix="stream-live-")
 
@@ -76,11 +76,11 @@ def test_restart_gives_same_result(spark, sf0001):
 
     for p in parts[:2]:
         arrive(p)
-    pipelines.stream_job_stats(spark, jobs, live, paths, files_per_batch=1)
+    continuous.stream_job_stats(spark, jobs, live, paths, files_per_batch=1)
     for p in parts[2:]:
         arrive(p)
-    again = pipelines.stream_job_stats(spark, jobs, live, paths, files_per_batch=1)
+    again = continuous.stream_job_stats(spark, jobs, live, paths, files_per_batch=1)
     _same(again, rh.job_stats(spark, sf0001))
-    alerts_paths = pipelines.StreamPaths(tempfile.mkdtemp(prefix="stream-alerts-"))
-    pipelines.stream_failure_alerts(spark, live, alerts_paths, files_per_batch=1)
-    assert_same(pipelines.stream_failure_alerts(spark, live, alerts_paths, files_per_batch=1), sf0001, sp.STREAM_FAILURE_ALERTS_SQL)
+    alerts_paths = continuous.StreamPaths(tempfile.mkdtemp(prefix="stream-alerts-"))
+    continuous.stream_failure_alerts(spark, live, alerts_paths, files_per_batch=1)
+    assert_same(continuous.stream_failure_alerts(spark, live, alerts_paths, files_per_batch=1), sf0001, sp.STREAM_FAILURE_ALERTS_SQL)
