@@ -4,7 +4,7 @@ Screening is the service's historical first-token rule, kept as a label for audi
 guard asks Spark's own SQL parser whether a text is exactly one query (SELECT, VALUES,
 TABLE or FROM forms, optionally parenthesized or behind WITH). The parser lives in the
 driver's JVM, so the guard parses each distinct statement once, streaming the distinct
-texts through the driver in bounded batches and writing verdicts to shared storage; no
+texts through the driver in bounded batches and writing decisions to shared storage; no
 batch holds more than ``batch_size`` statements.
 """
 
@@ -71,7 +71,7 @@ def is_single_query(parser, text: str | None) -> bool:
     return False
 
 
-def statement_verdicts(spark: SparkSession, texts: DataFrame, work_dir: str, batch_size: int = 5000) -> DataFrame:
+def statement_decisions(spark: SparkSession, texts: DataFrame, work_dir: str, batch_size: int = 5000) -> DataFrame:
     """``(sql_text, accepted)`` for each distinct non-null text of ``texts``."""
     parser = _parser(spark)
     distinct = texts.select("sql_text").filter(F.col("sql_text").isNotNull()).distinct()
@@ -81,8 +81,8 @@ def statement_verdicts(spark: SparkSession, texts: DataFrame, work_dir: str, bat
         batch = list(itertools.islice(rows, batch_size))
         if not batch:
             break
-        verdicts = [(r.sql_text, is_single_query(parser, r.sql_text)) for r in batch]
-        spark.createDataFrame(verdicts, "sql_text string, accepted boolean").write.mode("append").parquet(work_dir)
+        decisions = [(r.sql_text, is_single_query(parser, r.sql_text)) for r in batch]
+        spark.createDataFrame(decisions, "sql_text string, accepted boolean").write.mode("append").parquet(work_dir)
         wrote = True
     if not wrote:
         return spark.createDataFrame([], "sql_text string, accepted boolean")
@@ -91,13 +91,13 @@ def statement_verdicts(spark: SparkSession, texts: DataFrame, work_dir: str, bat
 
 def guard_statements(spark: SparkSession, calls: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``(call_id, accepted)``: whether each logged statement is a single read-only query."""
-    verdicts = statement_verdicts(spark, calls, work_dir or fresh_dir(spark, "sql-verdicts"))
-    out = calls.select("call_id", "sql_text").join(verdicts, "sql_text", "left")
+    decisions = statement_decisions(spark, calls, work_dir or fresh_dir(spark, "sql-decisions"))
+    out = calls.select("call_id", "sql_text").join(decisions, "sql_text", "left")
     return out.select("call_id", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
 
 
 def guard_disagreements(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """Calls where the first-token label and the parser's verdict differ."""
+    """Calls where the first-token label and the parser.s decision differ."""
     screened = screen_statements(calls)
     guarded = guard_statements(spark, calls)
     both = calls.select("call_id", "sql_text").join(screened, "call_id").join(guarded, "call_id")

@@ -14,7 +14,7 @@ from runlens.functions.formatting import (
 )
 from runlens.operators import reports, run_stats, sql_tools
 from runlens.session import fresh_dir
-from runlens.sources.tables import catalog_runs, distinct_runs, load_table
+from runlens.sources.tables import catalog_runs, distinct_runs, load_table, ntz_literal
 
 
 def _jr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +30,8 @@ def render_job_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     jobs, runs = _jr(spark, data_dir)
     generated = runs.agg(F.max("start_time")).first()[0]
-    docs = reports.job_reports(run_stats.job_details(jobs, runs), F.lit(generated).cast("timestamp_ntz") if generated else F.lit(None).cast("timestamp_ntz"))
+    stamp = ntz_literal(generated) if generated is not None else F.lit(None).cast("timestamp_ntz")
+    docs = reports.job_reports(run_stats.job_details(jobs, runs), stamp)
     folder = fresh_dir(spark, "job-reports")
     ledger_dir = fresh_dir(spark, "job-reports-ledger")
     # The ledger is written once, so the files are written exactly once per file name.

@@ -14,7 +14,7 @@ from runlens.operators import questions, reliability, run_quality
 from runlens.session import fresh_dir
 from runlens.sources.tables import load_table
 
-# Reference time for window questions: the day after the history ends.
+# As-of time for window questions: the day after the history ends.
 AS_OF = dt.datetime(2025, 4, 25)
 
 
@@ -52,7 +52,7 @@ def most_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jobs that failed in the seven days before the reference time."""
+    """Jobs that failed in the seven days before the as-of time."""
     return questions.failed_in_window(_runs(spark, data_dir), AS_OF, 7)
 
 
@@ -133,7 +133,7 @@ def duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheduled jobs without a run in the 30 days before the reference time."""
+    """Scheduled jobs without a run in the 30 days before the as-of time."""
     return reliability.stale_jobs(*_jr(spark, data_dir), AS_OF, 30)
 
 
