@@ -102,40 +102,114 @@ def timeout_rate_by_cluster_type(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     return agg.select("cluster_type", "job_type", "runs", "timedout_runs", pct(F.col("timedout_runs"), F.col("runs"), 2).alias("timeout_rate_pct"))
 
 
-def consecutive_failure_streaks(runs: DataFrame) -> DataFrame:
-    """Longest and current streak of back-to-back FAILED runs per job.
+def _day_streaks(runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Runs ordered within (job, day), their in-day failure islands with the failure streak
+    carried in from earlier days, and the per-(job, day) table.
 
-    Runs are numbered in start order per job and again among equal failure flags; the
-    difference of the two numbers is constant along a streak (gaps and islands), so each
-    streak becomes one aggregated row before the per-job choice.
+    Returns ``(runs, islands, days)``: runs with ``_b`` (day), ``_seq``, ``_fseq`` and
+    ``_f`` (failed); islands with ``len, first_seq, last_seq, start_run, end_run, n,
+    carry_in, carry_start``; days with ``n`` per (job, day).
     """
     r = distinct_runs(runs, "job_id", "status", "start_time").filter(F.col("start_time").isNotNull())
     order = [F.col("start_time"), F.col("run_id")]
-    r = r.withColumn("_failed", is_failed())
+    r = r.withColumns({"_f": is_failed(), "_b": F.to_date("start_time")})
     r = r.withColumns({
-        "_seq": F.row_number().over(Window.partitionBy("job_id").orderBy(*order)),
-        "_fseq": F.row_number().over(Window.partitionBy("job_id", "_failed").orderBy(*order)),
-        "_last": F.count("run_id").over(Window.partitionBy("job_id")),
+        "_seq": F.row_number().over(Window.partitionBy("job_id", "_b").orderBy(*order)),
+        "_fseq": F.row_number().over(Window.partitionBy("job_id", "_b", "_f").orderBy(*order)),
     })
-    streaks = r.filter("_failed").groupBy("job_id", (F.col("_seq") - F.col("_fseq")).alias("_island")).agg(
+    # Streaks inside one (job, day) bucket.
+    islands = r.filter("_f").groupBy("job_id", "_b", (F.col("_seq") - F.col("_fseq")).alias("_island")).agg(
         F.count("run_id").alias("len"),
         F.min("_seq").alias("first_seq"),
         F.max("_seq").alias("last_seq"),
         F.min_by("run_id", "_seq").alias("start_run"),
         F.max_by("run_id", "_seq").alias("end_run"),
-        F.max("_last").alias("job_last"),
-    )
-    best = Window.partitionBy("job_id").orderBy(F.col("len").desc(), F.col("first_seq").asc())
-    streaks = streaks.withColumn("_rank", F.row_number().over(best))
-    per_job = streaks.groupBy("job_id").agg(
-        F.max(F.when(F.col("_rank") == 1, F.col("len"))).alias("longest_streak"),
-        F.max(F.when(F.col("_rank") == 1, F.col("start_run"))).alias("streak_start_run_id"),
-        F.max(F.when(F.col("_rank") == 1, F.col("end_run"))).alias("streak_end_run_id"),
-        F.max(F.when(F.col("last_seq") == F.col("job_last"), F.col("len"))).alias("_current"),
-    )
-    return per_job.select(
-        "job_id", "longest_streak", "streak_start_run_id", "streak_end_run_id",
-        F.coalesce("_current", F.lit(0)).cast("bigint").alias("current_streak"),
+    )
+    # One row per (job, day): size, whether every run failed, and the trailing failed run.
+    buckets = r.groupBy("job_id", "_b").agg(
+        F.count("run_id").alias("n"),
+        F.max(F.when(~F.col("_f"), F.col("_seq"))).alias("last_ok"),
+        F.min_by("run_id", "_seq").alias("first_run"),
+    )
+    trailing = islands.join(buckets.select("job_id", "_b", "n"), ["job_id", "_b"]).filter(
+        F.col("last_seq") == F.col("n")
+    ).select("job_id", "_b", F.col("start_run").alias("suffix_start"))
+    buckets = buckets.join(trailing, ["job_id", "_b"], "left").withColumns({
+        "all_failed": F.col("last_ok").isNull(),
+        "suffix": F.coalesce(F.col("n") - F.col("last_ok"), F.col("n")),
+    })
+    days = Window.partitionBy("job_id").orderBy("_b")
+    upto = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = days.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumns({
+        "cum_n": F.sum("n").over(upto),
+        "blk": F.sum(F.when(F.col("all_failed"), 0).otherwise(1)).over(upto),
+    })
+    buckets = buckets.withColumn(
+        "brk",
+        F.max(F.when(~F.col("all_failed"), F.struct("_b", "cum_n", "suffix", "suffix_start"))).over(before),
+    )
+    # The first run of each block of whole-failure days that follows a break (or starts the job).
+    blocks = buckets.filter("all_failed").groupBy("job_id", "blk").agg(F.min_by("first_run", "_b").alias("block_start"))
+    buckets = buckets.withColumn("prev_blk", F.col("blk") - F.when(F.col("all_failed"), 0).otherwise(1))
+    buckets = buckets.join(
+        blocks.withColumnRenamed("blk", "prev_blk"), ["job_id", "prev_blk"], "left"
+    ).withColumns({
+        "carry_in": F.col("cum_n") - F.col("n") - F.coalesce(F.col("brk.cum_n"), F.lit(0)) + F.coalesce(F.col("brk.suffix"), F.lit(0)),
+        "carry_start": F.when(F.col("brk.suffix") > 0, F.col("brk.suffix_start")).otherwise(F.col("block_start")),
+    })
+    carried = islands.join(buckets.select("job_id", "_b", "n", "carry_in", "carry_start"), ["job_id", "_b"])
+    return r, carried, buckets
+
+
+def consecutive_failure_streaks(runs: DataFrame) -> DataFrame:
+    """Longest and current streak of back-to-back FAILED runs per job.
+
+    A job's runs are ordered by start time, then run id, but never all in one task: they
+    are ordered within (job, day) buckets, streaks inside a bucket are found as gaps and
+    islands, and a per-job pass over the small table of days carries a streak that crosses
+    midnight into the next day. The final choice per job is an aggregate, so a job with a
+    large share of all runs spreads over as many tasks as it has days.
+    """
+    _, carried, buckets = _day_streaks(runs)
+    joins_carry = (F.col("first_seq") == 1) & (F.col("carry_in") > 0)
+    carried = carried.withColumns({
+        "g_len": F.col("len") + F.when(joins_carry, F.col("carry_in")).otherwise(F.lit(0)),
+        "g_start": F.when(joins_carry, F.col("carry_start")).otherwise(F.col("start_run")),
+        "ends_day": F.col("last_seq") == F.col("n"),
+    })
+    # Earliest streak of the greatest length: larger length first, then earlier day and position.
+    rank_key = F.struct(F.col("g_len"), F.datediff(F.lit("9999-12-31").cast("date"), F.col("_b")), -F.col("first_seq"))
+    best = carried.groupBy("job_id").agg(
+        F.max_by(F.struct("g_len", "g_start", "end_run"), rank_key).alias("best"),
+        F.max_by(F.struct("_b", "g_len"), F.when(F.col("ends_day"), F.col("_b"))).alias("tail"),
+    )
+    last_day = buckets.groupBy("job_id").agg(F.max("_b").alias("last_b"))
+    out = best.join(last_day, "job_id")
+    current = F.when(F.col("tail._b") == F.col("last_b"), F.col("tail.g_len")).otherwise(F.lit(0))
+    return out.select(
+        "job_id",
+        F.col("best.g_len").cast("bigint").alias("longest_streak"),
+        F.col("best.g_start").alias("streak_start_run_id"),
+        F.col("best.end_run").alias("streak_end_run_id"),
+        current.cast("bigint").alias("current_streak"),
+    )
+
+
+def failure_streak_positions(runs: DataFrame) -> DataFrame:
+    """Each FAILED run with its position in the unbroken FAILED sequence it belongs to.
+
+    Positions count from 1 along the job's order (start time, then run id); a streak that
+    crosses into a new day keeps counting. Returns ``job_id, run_id, start_time,
+    streak_position``.
+    """
+    r, carried, _ = _day_streaks(runs)
+    failed = r.filter("_f").withColumn("_island", F.col("_seq") - F.col("_fseq"))
+    joined = failed.join(carried.select("job_id", "_b", "_island", "first_seq", "carry_in"), ["job_id", "_b", "_island"])
+    carry = F.when((F.col("first_seq") == 1) & (F.col("carry_in") > 0), F.col("carry_in")).otherwise(F.lit(0))
+    return joined.select(
+        "job_id", "run_id", "start_time",
+        (F.col("_seq") - F.col("first_seq") + 1 + carry).cast("bigint").alias("streak_position"),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.operators import chunking, vector_index
+from runlens.operators.reliability import failure_streak_positions
 from runlens.operators.service_log import hour_floor
 from runlens.sources.knowledge_base import is_markdown_file
 from runlens.sources.tables import JOB_RUNS, KB_FILES, SERVING_LOG, half_up, pct
@@ -143,16 +144,8 @@ def stream_hourly_latency(spark: SparkSession, log_path: str, paths: StreamPaths
 
 def streak_alerts(runs: DataFrame, min_streak: int = 3) -> DataFrame:
     """Runs that are at least the ``min_streak``-th FAILED run in a row for their job."""
-    r = runs.filter(F.col("start_time").isNotNull()).select("run_id", "job_id", "status", "start_time").distinct()
-    order = [F.col("start_time"), F.col("run_id")]
-    failed = F.col("status") == "FAILED"
-    r = r.withColumn("_f", failed).withColumns({
-        "_seq": F.row_number().over(Window.partitionBy("job_id").orderBy(*order)),
-        "_fseq": F.row_number().over(Window.partitionBy("job_id", "_f").orderBy(*order)),
-    })
-    island = Window.partitionBy("job_id", (F.col("_seq") - F.col("_fseq"))).orderBy(*order)
-    pos = r.filter("_f").withColumn("streak_position", F.row_number().over(island).cast("bigint"))
-    return pos.filter(F.col("streak_position") >= min_streak).select("job_id", "run_id", "start_time", "streak_position")
+    positions = failure_streak_positions(runs)
+    return positions.filter(F.col("streak_position") >= min_streak)
 
 
 def stream_failure_alerts(spark: SparkSession, runs_path: str, paths: StreamPaths, files_per_batch: int | None = None,
