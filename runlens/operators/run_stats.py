@@ -113,12 +113,36 @@ def latest_run(runs: DataFrame) -> DataFrame:
 def job_profile(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per catalog job: its attributes, statistics and latest run.
 
-    Statistics and the latest run are each one row per job before they meet the catalog,
-    so both joins are one-to-one and jobs without runs survive with NULL last-run columns.
+    Statistics and the latest run come from one aggregate over one scan: the latest run is
+    the ``max_by`` of the run's fields ordered by (start present, start, run id), which
+    Spark combines per map task before the shuffle like the counts. The catalog then
+    left-joins one row per job, so jobs without runs keep NULL statistics and last run.
     """
-    stats = job_stats(jobs, runs)
-    last = latest_run(catalog_runs(runs, jobs)).drop("last_run_id")
-    return jobs.join(stats, "job_id", "left").join(last, "job_id", "left")
+    fields = ["status", "start_time", "duration_seconds", "tasks", "triggered_by", "run_url"]
+    r = catalog_runs(distinct_runs(runs, "job_id", *fields), jobs)
+    newest = F.struct(F.col("start_time").isNotNull(), F.col("start_time"), F.col("run_id"))
+    agg = r.groupBy("job_id").agg(
+        F.count("run_id").alias("total_runs"),
+        _status_count("SUCCESS").alias("success_runs"),
+        _status_count("FAILED").alias("failed_runs"),
+        _status_count("TIMEDOUT").alias("timedout_runs"),
+        _status_count("CANCELLED").alias("cancelled_runs"),
+        F.avg("duration_seconds").alias("avg_duration_raw"),
+        F.min("duration_seconds").alias("min_duration_sec"),
+        F.max("duration_seconds").alias("max_duration_sec"),
+        F.max_by(F.struct(*fields), newest).alias("_last"),
+    )
+    joined = jobs.join(agg, "job_id", "left")
+    counts = ["total_runs", "success_runs", "failed_runs", "timedout_runs", "cancelled_runs"]
+    return joined.select(
+        *jobs.columns,
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        pct(F.col("success_runs"), F.col("total_runs"), 1).alias("success_rate_pct"),
+        half_up(F.col("avg_duration_raw"), 0).alias("avg_duration_sec"),
+        "min_duration_sec",
+        "max_duration_sec",
+        *[F.col(f"_last.{c}").alias(LAST_RUN_FIELDS[c]) for c in fields],
+    )
 
 
 RUN_LOG_COLUMNS = [
