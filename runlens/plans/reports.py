@@ -40,7 +40,9 @@ def render_job_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = ledger.filter(F.col("error").isNotNull()).limit(5).collect()
     if failed:
         raise RuntimeError(f"report files failed: {[(r.file_name, r.error) for r in failed]}")
-    return docs.select("job_id", "file_name").join(ledger, "file_name").select("job_id", "file_name", "bytes", "error")
+    # File names derive from the catalog alone, so attaching job ids needs no second pass over runs.
+    names = jobs.select("job_id", document_name(F.col("job_name"), F.col("job_id")).alias("file_name"))
+    return names.join(ledger, "file_name").select("job_id", "file_name", "bytes", "error")
 
 
 def report_recent_runs_section(spark: SparkSession, data_dir: str) -> DataFrame:
