@@ -6,10 +6,10 @@ are candidates. A candidate pair's signatures are compared in batches, and the p
 as soon as the posterior probability that it is similar enough falls below the chosen miss
 probability. What survives is checked on the full shingle sets, so no false link remains.
 
-Within a band's bucket not all pairs are formed. One document, the centre, is compared with all
-others and then leaves the bucket; a bucket is done when the rest belong to one component. The
-next centres come from the smallest components, so large groups of copies cost one comparison a
-document, and still every pair of a bucket that could join two components is compared.
+Within a band's bucket not all pairs are formed. First all documents are compared with one of
+them, the centre, which settles most buckets: their documents now belong to one component. The
+rest of the buckets are compared in blocks of bounded size, in which no two documents are compared
+that are known to be connected, and which give back no more links than they have documents.
 
 Null and empty texts, and those without words, have an empty set and link with nothing. Rows
 with the same doc_id count as one document; rows without a doc_id are left out of the links and
@@ -70,82 +70,120 @@ def fewest_matches(similarity: float, miss: float, hashes: int, step: int) -> di
     return least
 
 
-def promising(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float, hashes: int, step: int = 20) -> DataFrame:
-    """Pairs (a, b) whose signatures leave them a chance of being similar enough."""
-    least = fewest_matches(similarity, miss, hashes, step)
+def promising(one: np.ndarray, two: np.ndarray, least: dict[int, int]) -> np.ndarray:
+    """Places at which the signatures ``one`` and ``two`` leave the pair a chance of being similar enough."""
+    left, matches, before = np.arange(len(one)), np.zeros(len(one), int), 0
+    for n, fewest in least.items():
+        matches[left] += (one[left, before:n] == two[left, before:n]).sum(1)
+        left, before = left[matches[left] >= fewest], n
+    return left
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                one, two = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint32).reshape(-1, hashes) for x in ("one", "two"))
-                left, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, int)
-                for n, fewest in least.items():
-                    matches[left] += (one[left, n - step : n] == two[left, n - step : n]).sum(1)
-                    left = left[matches[left] >= fewest]
-                yield batch.select(["a", "b"]).take(pa.array(left))
 
-    one = sets.select(F.col("set_id").alias("a"), F.col("signature").alias("one"), F.col("n_shingles").alias("n_one"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("signature").alias("two"), F.col("n_shingles").alias("n_two"))
-    close = pairs.join(one, "a").join(two, "b").where(F.least("n_one", "n_two") >= (similarity - 1e-9) * F.greatest("n_one", "n_two"))
-    return close.select("a", "b", "one", "two").mapInArrow(prune, "a long, b long")
+def similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(two) - both)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets are similar enough."""
+def signatures_of(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), -1)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, least: dict[int, int]) -> DataFrame:
+    """The pairs (a, b) of sets that pass the signature test and then the exact one."""
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.select(["a", "b"]).take(pa.array(promising(signatures_of(batch["one"]), signatures_of(batch["two"]), least)))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "one"):
-                keep = []
-                for one, two in zip(shingle_sets(part["one"]), shingle_sets(part["two"])):
-                    both = len(np.intersect1d(one, two, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(one) + len(two) - both))
+                keep = [similar(one, two, percent) for one, two in zip(shingle_sets(part["one"]), shingle_sets(part["two"]))]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one, two = texts.select(F.col("set_id").alias("a"), F.col("text").alias("one")), texts.select(F.col("set_id").alias("b"), F.col("text").alias("two"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(compare, "a long, b long")
+    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        one = table.select(F.col("set_id").alias("a"), F.col(column).alias("one"))
+        return pairs.join(one, "a").join(one.toDF("b", "two"), "b").select("a", "b", "one", "two")
+
+    likely = stored(with_both(pairs, sets, "signature").mapInArrow(prune, "a long, b long"), "candidate-pairs")
+    return with_both(likely, texts, "text").mapInArrow(verify, "a long, b long")
+
 
+def links_in_blocks(members: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, least: dict[int, int], block_rows: int) -> DataFrame:
+    """Links (a, b) that connect the components of each bucket as far as its documents are similar.
 
-def near_duplicates(docs: DataFrame, percent: int = 85, bands: int = 20, rows: int = 5, miss: float = 1e-6) -> DataFrame:
+    ``members`` has bucket, set_id and component. A component with more than ``block_rows`` sets in
+    a bucket has blocks of its own, which aren't compared with each other.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    small = F.sum(F.when(F.col("size") <= block_rows, F.col("size")).otherwise(0)).over(Window.partitionBy("bucket"))
+    sizes = sizes.withColumn("large", F.col("size") > block_rows).withColumn("small", small)
+    part = F.when(F.col("large"), F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / block_rows))).otherwise(
+        F.pmod(F.xxhash64("component"), F.greatest(F.lit(1), F.ceil(F.col("small") / block_rows)))
+    )
+    dealt = members.join(sizes, ["bucket", "component"]).select("bucket", "set_id", "component", F.when(F.col("large"), F.col("component")).alias("whole"), part.alias("part"))
+    rows = dealt.join(sets.select("set_id", "signature"), "set_id").join(texts, "set_id")
+    one = F.struct("set_id", "component", "signature", "text")
+    blocks = rows.groupBy("bucket", "whole", "part").agg(F.collect_list(one).alias("rows"))  # about block_rows each
+    blocks = stored(blocks.withColumn("block", F.xxhash64("whole", "part")), "bucket-blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                one, two = (batch[c].slice(i, 1).flatten() for c in ("rows", "others"))
+                left, right = signatures_of(one.field("signature")), signatures_of(two.field("signature"))
+                left_sets, right_sets = shingle_sets(one.field("text")), shingle_sets(two.field("text"))
+                left_ids, right_ids = one.field("set_id").to_pylist(), two.field("set_id").to_pylist()
+                known = dict(zip(left_ids + right_ids, one.field("component").to_pylist() + two.field("component").to_pylist()))
+                links = []
+                for x, own in enumerate(left_ids):
+                    for y in promising(np.broadcast_to(left[x], right.shape), right, least).tolist():
+                        low, high = sorted((known[own], known[right_ids[y]]))
+                        if low != high and similar(left_sets[x], right_sets[y], percent):
+                            links.append((own, right_ids[y]))
+                            known = {k: low if v == high else v for k, v in known.items()}
+                a, b = zip(*links) if links else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    other = blocks.select("bucket", F.col("whole").alias("other_whole"), F.col("block").alias("other"), F.col("rows").alias("others"))
+    pairs = blocks.join(other, "bucket").where("block <= other and (whole is null or other_whole is null or whole != other_whole)")
+    return pairs.select("rows", "others").mapInArrow(compare, "a long, b long").distinct()
+
+
+def near_duplicates(
+    docs: DataFrame, percent: int = 85, bands: int = 32, rows: int = 8, miss: float = 1e-6, block_rows: int = 256
+) -> DataFrame:
     """Return doc_id, n_shingles and component_id for every row of ``docs``.
 
     Documents are linked when 100 * intersection >= ``percent`` * union of their sets; the
-    component is the smallest doc_id that links lead to. With 20 bands of 5 rows, a pair at the
-    threshold misses all bands about once in 100,000 cases, and a more similar one less often.
+    component is the smallest doc_id that links lead to. With 32 bands of 8 rows, a pair at the
+    threshold misses all bands about 4 times in 100,000, and a more similar one less often.
     """
-    hashes = bands * rows
-    sketches = stored(sketch_documents(docs, hashes), "sketches")
+    least = fewest_matches(percent / 100, miss, bands * rows, 4 * rows)
+    sketches = stored(sketch_documents(docs, bands * rows), "sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = stored(
-        filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature", "n_shingles")).alias("x"))
-        .select("set_key", F.col("x.doc_id").alias("set_id"), "x.signature", "x.n_shingles"),
+        filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("x")).select("set_key", F.col("x.doc_id").alias("set_id"), "x.signature"),
         "shingle-sets",
     )
     cut = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * (4 * rows) + 1, F.lit(4 * rows))))
     filed = sets.select("set_id", F.explode(cut).alias("bucket"))
-    shared = filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(filed.join(shared, "bucket").withColumn("component", F.col("set_id")), "buckets")
+    shared = filed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_id").alias("centre")).where("n > 1")
+    members = stored(filed.join(shared.drop("n"), "bucket"), "buckets")
     texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(members.select("set_id").distinct(), "set_id")
     texts = stored(texts.dropDuplicates(["set_id"]), "candidate-texts")
 
+    pairs = members.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
+    links = stored(linked_pairs(pairs, sets, texts, percent, least), "centre-links")
+    components = smallest_reachable(links).withColumnRenamed("node", "set_id")
+    left = members.where("set_id != centre").select("bucket", "set_id").join(components, "set_id", "left")  # the centre has met everyone
+    left = stored(left.select("bucket", "set_id", F.coalesce("component", "set_id").alias("component")), "left-in-buckets")
+    mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+    links = links.union(stored(links_in_blocks(left.join(mixed, "bucket"), sets, texts, percent, least, block_rows), "block-links"))
+
     copies = filled.select("doc_id", "set_key").join(sets.select("set_key", "set_id"), "set_key").select(F.col("doc_id").alias("a"), F.col("set_id").alias("b"))
-    links, centres, similarity = None, 1, percent / 100
-    while not members.isEmpty():
-        # A component's members stand together, the smallest component first.
-        sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-        order = Window.partitionBy("bucket").orderBy("size", "component", "set_id")
-        chosen = members.join(sizes, ["bucket", "component"]).withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
-        chosen = stored(chosen.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("other"), "place"), "centres")
-        pairs = members.join(chosen, "bucket").where("component != other").select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b"))
-        found = stored(promising(pairs.distinct(), sets, similarity, miss, hashes), "candidate-pairs")
-        found = stored(verified(found, texts, percent), "verified-links")
-        links = found if links is None else links.union(found)
-        components = stored(smallest_reachable(links), "components")
-        left = members.join(chosen.select("bucket", F.col("b").alias("set_id")), ["bucket", "set_id"], "left_anti").drop("component")
-        left = left.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("bucket", "set_id", F.coalesce("component", "set_id").alias("component"))
-        mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-        members, centres = stored(left.join(mixed, "bucket"), "buckets"), centres * 8
-    components = smallest_reachable(copies if links is None else copies.union(links)).withColumnRenamed("node", "doc_id")
+    components = smallest_reachable(copies.union(links)).withColumnRenamed("node", "doc_id")
     return sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
