@@ -37,8 +37,8 @@ def let(value: Column, body) -> Column:
 
 
 def minute_text(ts: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm``; NULL stays NULL."""
-    return F.date_format(_c(ts), "yyyy-MM-dd HH:mm")
+    """``yyyy-MM-dd HH:mm`` as on the clock, whatever the session's time zone; NULL stays NULL."""
+    return F.substring(_c(ts).cast("string"), 1, 16)
 
 
 def format_timestamp(ts: Column | str, suffix: str = " UTC") -> Column:
@@ -124,8 +124,10 @@ def parse_tags(tags: Column | str) -> Column:
     For a repeated key the last value wins and the key keeps its first position, as a JSON
     reader that fills a dictionary would do. Non-string values keep their JSON text.
     """
-    parsed = F.from_json(_c(tags), "map<string,string>")
-    entries = F.coalesce(F.map_entries(parsed), F.array().cast("array<struct<key:string,value:string>>"))
+    # As the only element of an array, so that text after the object makes the whole malformed.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), _c(tags), F.lit("]")), "array<map<string,string>>", strict)
+    entries = F.coalesce(F.when(F.size(parsed) == 1, F.map_entries(F.get(parsed, F.lit(0)))), F.array().cast("array<struct<key:string,value:string>>"))
 
     def dedupe(es: Column) -> Column:
         keys = F.array_distinct(F.transform(es, lambda e: e["key"]))

@@ -29,7 +29,7 @@ def flag_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
         F.when(start.isNotNull() & end.isNotNull() & (end < start), F.lit("end_before_start")),
         F.when(
             start.isNotNull() & end.isNotNull() & dur.isNotNull()
-            & (F.timestamp_diff("MICROSECOND", start, end) != dur * 1_000_000),
+            & (end != start + F.make_dt_interval(secs=dur.cast("decimal(18,6)"))),
             F.lit("duration_mismatch"),
         ),
     ]
@@ -48,7 +48,7 @@ def validate_run_history(spark: SparkSession, jobs: DataFrame, runs: DataFrame,
         "table", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
     )
     flagged.write.mode("overwrite").partitionBy("table").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
+    written = spark.read.schema(flagged.schema).parquet(out_dir)
     got = written.count()
     expected = runs.select("run_id").distinct().count()
     if got != expected:
@@ -74,7 +74,7 @@ def orphan_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def jobs_without_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     """Catalog jobs whose id occurs in no run."""
-    return jobs.join(runs.select("job_id"), "job_id", "left_anti").select(
+    return jobs.join(runs.select("job_id").distinct(), "job_id", "left_anti").select(
         "job_id", "job_name", "job_type", "owner", "created_at"
     )
 

@@ -203,10 +203,16 @@ def top_errors(runs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def jobs_with_runs(jobs: DataFrame, runs: DataFrame) -> DataFrame:
-    """Catalog jobs left-joined to their distinct runs; jobs that never ran keep one row."""
+    """Catalog jobs with their distinct runs; jobs that never ran keep one row.
+
+    Runs are inner-joined, which lets Spark split a job with very many of them, and the jobs
+    without runs are added.
+    """
     r = distinct_runs(runs, "job_id", "job_name", "status", "start_time", "duration_seconds")
     r = r.withColumnRenamed("job_name", "run_job_name")
-    return jobs.select("job_id", "job_name", "job_type").join(r, "job_id", "left").select(
+    j = jobs.select("job_id", "job_name", "job_type")
+    idle = j.join(runs.select("job_id").distinct(), "job_id", "left_anti")
+    return j.join(r, "job_id").unionByName(idle, allowMissingColumns=True).select(
         "job_id", "job_name", "job_type", "run_id", "run_job_name", "status", "start_time", "duration_seconds"
     )
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.operators import chunking, vector_index
-from runlens.session import fresh_dir
-from runlens.sources.knowledge_base import kb_snapshot, latest_modified, list_files
-from runlens.sources.tables import load_table, ntz_literal
+from runlens.session import stable_dir
+from runlens.sources.knowledge_base import is_markdown_file, kb_snapshot, latest_modified, list_files, newest_versions
+from runlens.sources.tables import distinct_runs, load_table, ntz_literal
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +59,14 @@ def parse_kb_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_kb_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk the folder at its newest change into a written chunk table, checked by count.
 
-    Writes the table to a fresh folder under the shared directory, reads it back, and
-    fails if the written count differs from the computed one. Files read, chunks written
+    The table has one place for this ``data_dir``, where a new version replaces the one before.
+    It is read back, and the job fails if the written count differs from the computed one. Files read, chunks written
     and chunks per file are logged.
     """
     kb = _kb(spark, data_dir)
     as_of = latest_modified(kb)
     chunks = chunks_at(kb, as_of)
-    out = fresh_dir(spark, "kb-chunks")
-    chunks.write.mode("overwrite").parquet(out)
-    written = spark.read.parquet(out)
+    written = vector_index.VersionedTable(spark, stable_dir(spark, "kb-chunks", data_dir)).replace(chunks)
     got, expected = written.count(), chunks.count()
     if got != expected:
         raise RuntimeError(f"chunk table holds {got} rows, expected {expected}")
@@ -152,16 +150,17 @@ def embed_kb_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the index as of 30 days before the newest change, then refresh it to the newest.
+    """Bring the index of this ``data_dir`` level with the newest change.
 
-    The first version embeds every chunk of the old snapshot; the refresh embeds only
-    inserted and edited chunks and publishes a second version. A repeat refresh to the
-    same time publishes nothing.
+    A first run builds it as of 30 days earlier and then refreshes it, which embeds only
+    inserted and edited chunks. Later runs refresh the index that is there; without a change
+    they publish nothing.
     """
     kb = _kb(spark, data_dir)
     t_old, t_new = _snapshot_times(kb)
-    store = vector_index.VersionedTable(spark, fresh_dir(spark, "kb-index"))
-    vector_index.refresh(store, chunks_at(kb, t_old))
+    store = vector_index.VersionedTable(spark, stable_dir(spark, "kb-index", data_dir))
+    if store.current_version() is None:
+        vector_index.refresh(store, chunks_at(kb, t_old))
     return vector_index.refresh(store, chunks_at(kb, t_new))
 
 
@@ -283,3 +282,29 @@ SELECT source_file, (row_number() OVER (PARTITION BY source_file ORDER BY start)
        start::INTEGER AS start_offset, e::INTEGER AS end_offset, content
 FROM pieces WHERE content <> ''
 """
+
+
+def kb_stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Knowledge-base files whose job has runs newer than the file, so that their reports can be written again."""
+    from runlens.functions.formatting import parse_document_name
+
+    kb = _kb(spark, data_dir)
+    files = newest_versions(kb.where(is_markdown_file(F.col("path")))).where("not deleted")
+    files = files.select(F.col("path").alias("source_file"), parse_document_name(F.col("path"))[0].alias("job_id"), "modified_at")
+    runs = distinct_runs(load_table(spark, data_dir, "job_runs"), "job_id", "start_time", "end_time", "error_message")
+    runs = runs.withColumn("last_time", F.greatest("start_time", "end_time"))
+    newer = files.where("job_id is not null").join(runs, "job_id").where("last_time > modified_at")
+    return newer.groupBy("source_file", "job_id", "modified_at").agg(
+        F.count("*").alias("newer_runs"), F.count_if(F.col("error_message") != "").alias("newer_errors"), F.max("last_time").alias("latest_run_at")
+    )
+
+
+KB_STALE_DOCUMENTS_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn FROM kb_files
+           WHERE path LIKE '%.md' AND NOT regexp_matches(path, '(^|/)[_.][^/]*$')),
+f AS (SELECT path AS source_file, TRY_CAST(nullif(regexp_extract(path, '__([0-9]+)\\.md$', 1), '') AS BIGINT) AS job_id, modified_at
+      FROM v WHERE rn = 1 AND NOT deleted),
+r AS (SELECT DISTINCT run_id, job_id, error_message, greatest(start_time, end_time) AS last_time FROM job_runs)
+SELECT source_file, job_id, modified_at, count(*) AS newer_runs, count(*) FILTER (error_message <> '') AS newer_errors, max(last_time) AS latest_run_at
+FROM f JOIN r USING (job_id) WHERE last_time > modified_at GROUP BY ALL
+"""

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from runlens.operators import questions, reliability, run_quality
 from runlens.session import fresh_dir
-from runlens.sources.tables import load_table
+from runlens.sources.tables import distinct_runs, load_table
 
 # As-of time for window questions: the day after the history ends.
 AS_OF = dt.datetime(2025, 4, 25)
@@ -397,3 +398,31 @@ SELECT template, status, count(*)::BIGINT AS occurrences, count(DISTINCT job_id)
        min(run_id) AS example_run_id
 FROM m GROUP BY template, status
 """
+
+
+def run_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly median run duration per job and the slope of its trend, to find jobs that slow down.
+
+    The slope is that of the least-squares line through the job's weekly medians; it is NULL for
+    a job with a single week.
+    """
+    runs = distinct_runs(load_table(spark, data_dir, "job_runs"), "job_id", "start_time", "duration_seconds")
+    runs = runs.where("start_time is not null and duration_seconds is not null")
+    weekly = runs.groupBy("job_id", F.date_trunc("week", "start_time").cast("date").alias("week")).agg(
+        F.count("*").alias("runs"), F.percentile("duration_seconds", F.lit(0.5)).alias("median_sec")
+    )
+    job = Window.partitionBy("job_id")
+    weekly = weekly.withColumn("x", F.date_diff("week", F.min("week").over(job)) / 7)
+    slope = F.round(F.regr_slope("median_sec", "x").over(job), 6)
+    return weekly.select("job_id", "week", "runs", "median_sec", slope.alias("slope_sec_per_week"))
+
+
+RUN_DURATION_TREND_SQL = """
+WITH r AS (SELECT DISTINCT run_id, job_id, start_time, duration_seconds FROM job_runs
+           WHERE start_time IS NOT NULL AND duration_seconds IS NOT NULL),
+w AS (SELECT job_id, date_trunc('week', start_time)::DATE AS week, count(*) AS runs, median(duration_seconds) AS median_sec
+      FROM r GROUP BY ALL),
+x AS (SELECT *, (week - min(week) OVER (PARTITION BY job_id)) / 7 AS x FROM w)
+SELECT job_id, week, runs, median_sec, CASE WHEN count(*) OVER (PARTITION BY job_id) > 1
+         THEN round(regr_slope(median_sec, x) OVER (PARTITION BY job_id), 6) END AS slope_sec_per_week FROM x
+"""

@@ -1,46 +1,56 @@
-"""Streaming jobs over a data folder: each table's file is read as a stream to its end.
+"""Streaming jobs over a data folder: each table is read as a stream to its present end.
 
-Each job takes ``(spark, data_dir)``, streams the table from ``data_dir`` into a fresh
-working folder under the shared directory (checkpoint plus published versions) and returns
-the final published result.
+Each job takes ``(spark, data_dir)`` and keeps its checkpoint and published versions in one
+folder for that ``data_dir``. A later call resumes from the saved progress, reads only new files
+and returns the newest published result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.session import fresh_dir
+from runlens.session import stable_dir
 from runlens.sources.tables import load_table
 from runlens.streaming import continuous
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a table from, and the file name to keep if other tables share it.
+
+    A table that is a folder of files is streamed itself, whatever its files are called.
+    """
+    folder, file = data_dir.rstrip("/"), f"{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file}")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (f"{folder}/{file}", None) if status.isDirectory() else (folder, file)
 
 
 def stream_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-job run statistics kept current from the run-history stream."""
-    paths = continuous.StreamPaths(fresh_dir(spark, "stream-job-stats"))
-    jobs = load_table(spark, data_dir, "jobs")
-    return continuous.stream_job_stats(spark, jobs, data_dir, paths, glob=_glob("job_runs"))
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-job-stats", data_dir))
+    source, name = _source(spark, data_dir, "job_runs")
+    return continuous.stream_job_stats(spark, load_table(spark, data_dir, "jobs"), source, paths, glob=name)
 
 
 def stream_hourly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests and mean latency kept current from the request-log stream."""
-    paths = continuous.StreamPaths(fresh_dir(spark, "stream-latency"))
-    return continuous.stream_hourly_latency(spark, data_dir, paths, glob=_glob("serving_log"))
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-latency", data_dir))
+    source, name = _source(spark, data_dir, "serving_log")
+    return continuous.stream_hourly_latency(spark, source, paths, glob=name)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for three or more consecutive failures, kept current from the run stream."""
-    paths = continuous.StreamPaths(fresh_dir(spark, "stream-alerts"))
-    return continuous.stream_failure_alerts(spark, data_dir, paths, glob=_glob("job_runs"))
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-alerts", data_dir))
+    source, name = _source(spark, data_dir, "job_runs")
+    return continuous.stream_failure_alerts(spark, source, paths, glob=name)
 
 
 def stream_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded chunk index kept current from the stream of knowledge-base changes."""
-    paths = continuous.StreamPaths(fresh_dir(spark, "stream-index"))
-    return continuous.stream_vector_index(spark, data_dir, paths, glob=_glob("kb_files"))
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-index", data_dir))
+    source, name = _source(spark, data_dir, "kb_files")
+    return continuous.stream_vector_index(spark, source, paths, glob=name)
 
 
 STREAM_HOURLY_LATENCY_SQL = """

@@ -8,6 +8,7 @@ single-machine runs work without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -36,3 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder under the shared folder that every run of one job over ``data_dir`` shares."""
+    return f"{shared_dir(spark)}/{purpose}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

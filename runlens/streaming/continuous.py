@@ -3,7 +3,7 @@
 Every stream reads a folder of Parquet files (new files are new rows) with a checkpoint,
 so a stopped job resumes where it left off. Each micro-batch publishes one complete
 result version named by its batch id; Spark re-runs a batch with the same id after a
-failure, and the version is then rewritten, never applied twice. Readers take the newest
+failure, and a version that was already committed is then left as it is. Readers take the newest
 committed version.
 
 Repeated deliveries are removed with streaming deduplication on the natural key. No
@@ -65,7 +65,8 @@ def _run(stream_df: DataFrame, paths: StreamPaths, handler, mode: str, available
 
 def _publisher(spark: SparkSession, store: vector_index.VersionedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish(batch, batch_id)
+        if not store.has_version(batch_id):
+            store.publish(batch, batch_id)
 
     return handle
 
@@ -134,6 +135,8 @@ def stream_hourly_latency(spark: SparkSession, log_path: str, paths: StreamPaths
     stream = latency_stream(read_stream(spark, log_path, SERVING_LOG, files_per_batch, glob))
     _run(stream, paths, _publisher(spark, store), "complete")
     agg = store.read()
+    if agg is None:
+        return spark.createDataFrame([], "hour timestamp_ntz, requests long, avg_latency_ms double")
     return agg.select(
         "hour", F.col("requests").cast("bigint").alias("requests"),
         (F.col("latency_sum") / F.nullif(F.col("latency_count"), F.lit(0))).cast("double").alias("avg_latency_ms"),
