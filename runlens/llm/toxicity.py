@@ -78,13 +78,13 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def with_constant(texts: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    return np.column_stack([texts, earlier, np.ones(len(texts))])
+    return np.column_stack([texts, earlier, np.ones(len(texts))]).astype(np.float32)
 
 
-def fit(inputs: np.ndarray, label: np.ndarray, steps: int = 300, decay: float = 1e-3) -> np.ndarray:
+def fit(inputs: np.ndarray, label: np.ndarray, steps: int = 300, decay: float = 1e-4) -> np.ndarray:
     """Logistic regression by accelerated gradient descent."""
-    weights = np.zeros(inputs.shape[1])
-    ahead, rate = weights.copy(), 4 / max(1.0, (inputs**2).sum(1).mean() * 2)
+    weights, label = np.zeros(inputs.shape[1], np.float32), label.astype(np.float32)
+    ahead, rate = weights.copy(), np.float32(4 / max(1.0, (inputs**2).sum(1).mean() * 2))
     for step in range(steps):
         slope = (sigmoid(inputs @ ahead) - label) @ inputs / max(1, len(label)) + decay * ahead
         new = ahead - rate * slope
