@@ -52,6 +52,32 @@ def sketch_documents(docs: DataFrame, hashes: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, kinds)
 
 
+def with_signatures(texts: DataFrame, hashes: int) -> DataFrame:
+    """set_id, text and MinHash signature of each row of ``texts``."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signatures = MinHash(hashes)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = pa.array([x.tobytes() for x in signatures.of(shingle_sets(part["text"]))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["set_id"], part["text"], found], ["set_id", "text", "signature"])
+
+    return texts.select("set_id", "text").mapInArrow(sign, "set_id long, text string, signature binary")
+
+
+def probably_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``ids``, and a few others, so that the join that follows shuffles little.
+
+    Each id sets one bit in one of 2**20 words, so at most that many rows are broadcast. The more
+    ids there are, the more other rows pass.
+    """
+    word = F.expr(f"pmod(shiftrightunsigned(xxhash64({key}), 6), {2**20})")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64) as int))")
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks"))
+    marked = rows.withColumn("word", word).join(F.broadcast(marks), "word")
+    return marked.where(bit.bitwiseAND(F.col("marks")) != 0).select(rows.columns)
+
+
 def fewest_matches(similarity: float, miss: float, hashes: int, step: int) -> dict[int, int]:
     """For each number of compared hashes, the matches below which a pair is dropped.
 
@@ -88,7 +114,7 @@ def signatures_of(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), -1)
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, least: dict[int, int]) -> DataFrame:
+def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int, least: dict[int, int]) -> DataFrame:
     """The pairs (a, b) of sets that pass the signature test and then the exact one."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,15 +128,15 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: i
                 keep = [similar(one, two, percent) for one, two in zip(shingle_sets(part["one"]), shingle_sets(part["two"]))]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        one = table.select(F.col("set_id").alias("a"), F.col(column).alias("one"))
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        one = texts.select(F.col("set_id").alias("a"), F.col(column).alias("one"))
         return pairs.join(one, "a").join(one.toDF("b", "two"), "b").select("a", "b", "one", "two")
 
-    likely = stored(with_both(pairs, sets, "signature").mapInArrow(prune, "a long, b long"), "candidate-pairs")
-    return with_both(likely, texts, "text").mapInArrow(verify, "a long, b long")
+    likely = stored(with_both(pairs, "signature").mapInArrow(prune, "a long, b long"), "candidate-pairs")
+    return with_both(likely, "text").mapInArrow(verify, "a long, b long")
 
 
-def links_in_blocks(members: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, least: dict[int, int], block_rows: int) -> DataFrame:
+def links_in_blocks(members: DataFrame, texts: DataFrame, percent: int, least: dict[int, int], block_rows: int) -> DataFrame:
     """Links (a, b) that connect the components of each bucket as far as its documents are similar.
 
     ``members`` has bucket, set_id and component. A component with more than ``block_rows`` sets in
@@ -123,7 +149,7 @@ def links_in_blocks(members: DataFrame, sets: DataFrame, texts: DataFrame, perce
         F.pmod(F.xxhash64("component"), F.greatest(F.lit(1), F.ceil(F.col("small") / block_rows)))
     )
     dealt = members.join(sizes, ["bucket", "component"]).select("bucket", "set_id", "component", F.when(F.col("large"), F.col("component")).alias("whole"), part.alias("part"))
-    rows = dealt.join(sets.select("set_id", "signature"), "set_id").join(texts, "set_id")
+    rows = dealt.join(texts, "set_id")
     one = F.struct("set_id", "component", "signature", "text")
     blocks = rows.groupBy("bucket", "whole", "part").agg(F.collect_list(one).alias("rows"))  # about block_rows each
     blocks = stored(blocks.withColumn("block", F.xxhash64("whole", "part")), "bucket-blocks")
@@ -161,26 +187,28 @@ def near_duplicates(
     threshold misses all bands about 4 times in 100,000, and a more similar one less often.
     """
     least = fewest_matches(percent / 100, miss, bands * rows, 4 * rows)
-    sketches = stored(sketch_documents(docs, bands * rows), "sketches")
+    cut = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * (4 * rows) + 1, F.lit(4 * rows))))
+    sketches = stored(sketch_documents(docs, bands * rows).select("doc_id", "n_shingles", "set_key", cut.alias("buckets")), "sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = stored(
-        filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("x")).select("set_key", F.col("x.doc_id").alias("set_id"), "x.signature"),
+        filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "buckets")).alias("x")).select("set_key", F.col("x.doc_id").alias("set_id"), "x.buckets"),
         "shingle-sets",
     )
-    cut = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * (4 * rows) + 1, F.lit(4 * rows))))
-    filed = sets.select("set_id", F.explode(cut).alias("bucket"))
+    filed = sets.select("set_id", F.explode("buckets").alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_id").alias("centre")).where("n > 1")
     members = stored(filed.join(shared.drop("n"), "bucket"), "buckets")
-    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(members.select("set_id").distinct(), "set_id")
-    texts = stored(texts.dropDuplicates(["set_id"]), "candidate-texts")
+    candidates = members.select("set_id").distinct()
+    texts = probably_among(docs.select(F.col("doc_id").cast("long").alias("set_id"), "text"), candidates, "set_id")
+    texts = texts.join(candidates, "set_id").dropDuplicates(["set_id"])
+    texts = stored(with_signatures(texts, bands * rows), "candidate-texts")
 
     pairs = members.where("set_id != centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = stored(linked_pairs(pairs, sets, texts, percent, least), "centre-links")
+    links = stored(linked_pairs(pairs, texts, percent, least), "centre-links")
     components = smallest_reachable(links).withColumnRenamed("node", "set_id")
     left = members.where("set_id != centre").select("bucket", "set_id").join(components, "set_id", "left")  # the centre has met everyone
     left = stored(left.select("bucket", "set_id", F.coalesce("component", "set_id").alias("component")), "left-in-buckets")
     mixed = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-    links = links.union(stored(links_in_blocks(left.join(mixed, "bucket"), sets, texts, percent, least, block_rows), "block-links"))
+    links = links.union(stored(links_in_blocks(left.join(mixed, "bucket"), texts, percent, least, block_rows), "block-links"))
 
     copies = filled.select("doc_id", "set_key").join(sets.select("set_key", "set_id"), "set_key").select(F.col("doc_id").alias("a"), F.col("set_id").alias("b"))
     components = smallest_reachable(copies.union(links)).withColumnRenamed("node", "doc_id")
