@@ -222,10 +222,11 @@ def duplicate_report(spark, data_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, bands: int = 32, rows: int = 6) -> DataFrame:
     """Return one document of each group of near copies, the one with the smallest doc_id, in all its columns.
 
-    A document without an id stays.
+    A document without an id stays. With 32 bands of 6 rows, a pair at 80 percent misses all bands
+    about 6 times in 100,000.
     """
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    copies = near_duplicates(docs, percent, bands, rows).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)

@@ -68,6 +68,13 @@ def test_near_duplicates(docs, rows, empty):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {None, *component.values()}
 
 
+def test_near_copies_at_80_percent_are_dropped(spark):
+    words = [f"word{i}" for i in range(104)]
+    edited = [*words[:30], "other", *words[31:70], "other", *words[71:]]  # 90 of 110 shingles are shared
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in near_duplicates.drop_near_duplicates(df).collect()] == [1]
+
+
 def without_repeats(texts, length):
     data = [(t or "").encode() for t in texts]
     count = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
