@@ -222,11 +222,23 @@ def duplicate_report(spark, data_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 80, bands: int = 32, rows: int = 6) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, bands: int = 32, rows: int = 6, across: bool = False) -> DataFrame:
     """Return one document of each group of near copies, the one with the smallest doc_id, in all its columns.
 
-    A document without an id stays. With 32 bands of 6 rows, a pair at 80 percent misses all bands
-    about 6 times in 100,000.
+    Rows that repeat a doc_id with its text count once; other texts under the same doc_id are
+    documents of their own. Documents without an id are compared with each other only, unless
+    ``across`` is set: then one is also dropped for a near copy that has an id. With 32 bands of 6
+    rows, a pair at 80 percent misses all bands about 6 times in 100,000.
     """
-    copies = near_duplicates(docs, percent, bands, rows).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    ids = stored(keyed.groupBy("__key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "document-keys")
+    components = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"), percent, bands, rows)
+    members = components.select(F.col("doc_id").alias("__key"), "component_id").distinct().join(ids, "__key")
+    unnamed = F.col("doc_id").isNull()
+    groups = members.groupBy("component_id", (unnamed & F.lit(not across)).alias("apart"))
+    kept = stored(groups.agg(F.min(F.struct(unnamed.alias("unnamed"), "doc_id", "__key")).alias("x")).select("x.__key"), "kept-keys")
+    repeated = ids.where("n > 1").select("__key")
+    gone = stored(ids.select("__key").join(kept, "__key", "left_anti").union(repeated).distinct(), "near-copies")
+    once = keyed.join(gone, "__key", "left_anti")
+    first = keyed.join(repeated.join(kept, "__key"), "__key", "left_semi").dropDuplicates(["__key"])
+    return once.select(docs.columns).union(first.select(docs.columns))

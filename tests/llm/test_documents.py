@@ -75,6 +75,16 @@ def test_near_copies_at_80_percent_are_dropped(spark):
     assert [r.doc_id for r in near_duplicates.drop_near_duplicates(df).collect()] == [1]
 
 
+def test_repeated_rows_leave_one_document(spark):
+    one, two, three = prose(11, 80), prose(12, 80), prose(13, 80)
+    rows = [(1, one), (1, one), (1, two), (None, one), (None, three), (None, three), (2, None), (2, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(map(tuple, near_duplicates.drop_near_duplicates(df).collect()))
+    assert found == Counter([(1, one), (1, two), (None, one), (None, three), (2, None)])
+    found = Counter(map(tuple, near_duplicates.drop_near_duplicates(df, across=True).collect()))
+    assert found == Counter([(1, one), (1, two), (None, three), (2, None)])
+
+
 def without_repeats(texts, length):
     data = [(t or "").encode() for t in texts]
     count = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
