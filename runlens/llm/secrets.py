@@ -4,8 +4,8 @@ Three patterns catch secrets of known form: values assigned to a secret's name
 (``assign``), cloud access keys (``access``) and long runs of hexadecimal digits (``hex``).
 A token-efficiency test catches the rest (``random``): a byte-pair vocabulary has long
 tokens for whatever people write, so a string that needs a token for every two characters
-is random. Digests and identifiers (UUIDs, dates, words joined by signs) look like that
-without being secrets and are left out.
+is random. Digests, UUIDs, dates and numbers look like that without being secrets and are left
+out. Where signs join letters and numbers, as in paths and names, the test is made on the letters.
 
 Null and empty texts have no spans. Spans are in code points, the end exclusive. Repeated
 rows give repeated results; other columns don't matter.
@@ -34,11 +34,30 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KNOWN = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|([A-Za-z]*|[0-9]*)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*"  # words, numbers and dates joined by signs
+    r"|[0-9+/_=-]*"  # numbers and dates
 )
+JOINED = re.compile(r"([A-Za-z]*|[0-9]*)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*")
+LETTERS = re.compile(r"[A-Za-z]{2,}")
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 
+def is_random(found: str, tokens_of, most_chars_per_token: float) -> bool:
+    """Whether a candidate needs too many tokens for its length.
+
+    Letters joined by signs are taken without the signs, all together and each run that is long
+    enough to be a candidate itself. They don't count if they are less than half of the string.
+    """
+    if KNOWN.fullmatch(found):
+        return False
+    if not JOINED.fullmatch(found):
+        return len(found) < most_chars_per_token * len(tokens_of(found))
+    runs = [(len(run), len(tokens_of(run))) for run in LETTERS.findall(found)]
+    chars, n_tokens = sum(c for c, _ in runs), sum(n for _, n in runs)
+    return 2 * chars >= len(found) and chars < most_chars_per_token * n_tokens or any(
+        c >= 20 and c < most_chars_per_token * n for c, n in runs
+    )
+
+
 def secret_spans(text: str, tokens_of, most_chars_per_token: float) -> list[tuple[int, int, int]]:
     """Spans as (start, place of the kind in KINDS, end), in order."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -48,9 +67,9 @@ def secret_spans(text: str, tokens_of, most_chars_per_token: float) -> list[tupl
     reach = list(accumulate((b for _, _, b in sorted(spans)), max))  # how far the spans up to each one go
     for m in CANDIDATE.finditer(text):
         before = bisect_left(starts, m.end())
-        if KNOWN.fullmatch(m[0]) or before and reach[before - 1] > m.start():
+        if before and reach[before - 1] > m.start():
             continue
-        if len(m[0]) < most_chars_per_token * len(tokens_of(m[0])):
+        if is_random(m[0], tokens_of, most_chars_per_token):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 

@@ -9,6 +9,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
@@ -128,6 +129,18 @@ def test_secrets(spark, empty):
     assert clean.text == "é [secret]' api_key=abc [secret] [secret] then [secret] end 2024-01-02-2024-01-02-03" and clean.n_chars == len(clean.text)
 
 
+def test_random_letters_are_secrets():
+    """All strings are drawn at random or invented for this test."""
+    draw, tokens_of = random.Random(6), tokens.encoding(tokens.vocabulary_path("byte_bpe_50k.tiktoken")).encode_ordinary
+    for letters in (ascii_lowercase, ascii_uppercase, ascii_letters):
+        drawn = ["".join(draw.choices(letters, k=32)) for _ in range(200)]
+        assert sum(secrets.secret_spans(x, tokens_of, 2.0) == [(0, 3, 32)] for x in drawn) > 180
+        assert secrets.secret_spans(f"settings/of/every/other/service/{drawn[0]}", tokens_of, 2.0)
+    for known in ("internationalization", "path/to/some/longer_file-name", "2024-01-02-2024-01-02", "----------x----------", "a-b-c-d-e-f-g-h-i-j-k-l",
+                  "01234567-89ab-cdef-0123-456789abcdef", "00112233445566778899"):
+        assert not secrets.secret_spans(known, tokens_of, 2.0)
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     texts = [(i, prose(i, 60) + (" you idiot and stupid clown" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(400)]
     df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
