@@ -17,6 +17,10 @@ in another text or in the same one. Such strings are found exactly, in four step
 4. A core with very many different segments isn't gathered into a group. Its windows are counted
    by hash instead.
 
+Passages can also be found by their number of words, whatever their length in bytes and the blanks
+between the words. Windows of words are filed under cores in the same way, and those whose core
+occurs more than once are counted by hash.
+
 Texts are UTF-8 bytes; null and empty texts have none and lose none. Every row counts as a text
 of its own, also repeated rows and rows with a repeated or null doc_id. Extra columns don't
 matter. Texts and cores are known by 64-bit hashes.
@@ -31,7 +35,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.arrays import SubstringHashes, text_bytes, text_slices
+from runlens.llm.arrays import BASE, SubstringHashes, mix, text_bytes, text_slices, word_spans
+from runlens.llm.near_duplicates import probably_among
 from runlens.llm.storage import stored
 
 SHARD_SEGMENTS = 2_000
@@ -214,11 +219,78 @@ def repeated_spans(docs: DataFrame, length: int = 400, reach: int = 80, most_seg
     return stored(spans.distinct().groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeated-spans")
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, reach: int = 80, most_segments: int = GROUP_SEGMENTS) -> DataFrame:
-    """Return the documents with ``kept`` (the remaining bytes), n_removed bytes and n_spans, the maximal removed runs."""
+def word_windows(text: pa.Array, words: int) -> dict[str, np.ndarray]:
+    """Every run of ``words`` words: text, first and last byte in it (the end exclusive), hash, and
+    place and hash of its core, the half of it with the smallest hash."""
+    data, offsets = text_bytes(text)
+    starts, ends, firsts = word_spans(data, offsets)
+    n, half = max(0, len(starts) - words + 1), words // 2 + 1
+    if not n:
+        return {k: np.zeros(0, np.int64) for k in ("row", "start", "end", "window", "at", "core")}
+    hashes = SubstringHashes(data).of(starts, ends)
+    powers = np.cumprod(np.full(words, BASE))
+
+    def runs_of(count: int) -> np.ndarray:
+        found = np.zeros(len(hashes) - count + 1, np.uint64)
+        for place in range(count):
+            found += hashes[place : place + len(found)] * powers[place]
+        return mix(found)
+
+    cores, high = runs_of(half), np.uint64(0xFFFFFFFF00000000)
+    at = (sliding_minimum(cores & high | np.arange(len(cores), dtype=np.uint64), words - half + 1) & ~high).astype(np.int64)
+    row = np.searchsorted(firsts, np.arange(n), "right") - 1
+    inside = np.flatnonzero(np.arange(n) + words <= firsts[row + 1])
+    row, at = row[inside], at[inside]
+    return {
+        "row": row, "start": starts[inside] - offsets[row], "end": ends[inside + words - 1] - offsets[row],
+        "window": runs_of(words)[inside].view(np.int64), "at": at, "core": cores[at].view(np.int64),
+    }
+
+
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """Return text_key and ``spans``, bytes of the text in runs of ``words`` words that repeat, for texts that have any."""
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= 2 * words - 1)
+
+    def core_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = word_windows(part["text"], words)
+                first = np.unique(found["at"], return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([part["text_key"].take(pa.array(found["row"][first])), pa.array(found["core"][first])], ["text_key", "core"])
+
+    cores = stored(texts.mapInArrow(core_rows, "text_key long, core long"), "word-cores")
+    repeated = cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    of_text = stored(cores.join(repeated, "core").groupBy("text_key").agg(F.collect_set("core").alias("cores")), "texts-with-cores")
+
+    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = word_windows(part["text"], words)
+                cuts = np.searchsorted(found["row"], np.arange(part.num_rows + 1))
+                own = [np.isin(found["core"][a:b], np.array(c, np.int64)) for a, b, c in zip(cuts, cuts[1:], part["cores"].to_pylist())]
+                places = np.flatnonzero(np.concatenate(own))
+                columns = [part["text_key"].take(pa.array(found["row"][places])), *(pa.array(found[k][places]) for k in ("start", "end", "window"))]
+                yield pa.RecordBatch.from_arrays(columns, ["text_key", "start", "end", "window"])
+
+    likely = probably_among(texts, of_text, "text_key").join(of_text, "text_key")
+    windows = stored(likely.mapInArrow(window_rows, "text_key long, start long, end long, window long"), "word-windows")
+    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    spans = windows.join(twice, "window").select("text_key", F.struct(F.col("start").cast("int"), F.col("end").cast("int")).alias("span"))
+    return stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("spans")), "repeated-word-spans")
+
+
+def cut_repeats(docs: DataFrame, length: int = 400, reach: int = 80, most_segments: int = GROUP_SEGMENTS, words: int | None = None) -> DataFrame:
+    """Return the documents with ``kept`` (the remaining bytes), n_removed bytes and n_spans, the maximal removed runs.
+
+    With ``words``, repeated runs of so many words go too, also those shorter than ``length``.
+    """
     names = docs.columns
+    spans = repeated_spans(docs, length, reach, most_segments)
+    if words:
+        both = spans.union(repeated_word_spans(docs, words))
+        spans = both.groupBy("text_key").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
     own = docs.select(*names, F.xxhash64("text").alias("__text_key")).join(
-        repeated_spans(docs, length, reach, most_segments).select(F.col("text_key").alias("__text_key"), F.col("spans").alias("__spans")), "__text_key", "left"
+        spans.select(F.col("text_key").alias("__text_key"), F.col("spans").alias("__spans")), "__text_key", "left"
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,12 +323,14 @@ def repeat_report(spark, data_dir: str) -> DataFrame:
     return cut_repeats(docs).select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
+def drop_repeats(docs: DataFrame, words: int = 51) -> DataFrame:
     """Return the documents, in their own columns, without the repeated passages; n_chars is counted anew.
 
+    Passages of ``words`` words go, and of 400 bytes, for scripts that don't part words by blanks.
+
     Where a cut splits a letter of several bytes, U+FFFD stands for what remains of it. Texts that
     consisted of repeated passages only stay as empty texts.
     """
-    left = cut_repeats(docs)
+    left = cut_repeats(docs, words=words)
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

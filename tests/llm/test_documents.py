@@ -106,6 +106,16 @@ def test_repeats(docs, rows, empty, most_segments):
     assert repeats.drop_repeats(docs).columns == docs.columns
 
 
+def test_repeated_passages_of_51_short_words_are_cut(spark):
+    draw = random.Random(8)
+    some = lambda n: " ".join("".join(draw.choices("abcdefgh", k=3)) for _ in range(n))
+    passage, short = some(51), some(50)
+    texts = [f"{some(40)}. {passage} .{some(9)}", f"{some(70)}. {passage} .", f"{some(30)}. {short} .{some(30)}", f"{short} .{some(20)}", None, ""]
+    df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in repeats.drop_repeats(df).collect()}
+    assert found == {i: t and t.replace(passage, "") for i, t in enumerate(texts)}
+
+
 def test_merged_transforms_find_repeats_across_shards():
     draw = np.random.default_rng(0)
     strings = [np.array(x, np.uint16) for x in {tuple(draw.integers(1, 4, draw.integers(5, 12))) for _ in range(40)}]
