@@ -234,3 +234,14 @@ def test_pseudo_likelihood_tells_order_from_noise(spark, docs, rows, empty):
     found = pseudo_likelihood.score_documents(docs).collect()
     assert len(found) == len(rows) and all((r.mean_log_likelihood is None) == (r.n_tokens == 0) for r in found)
     assert pseudo_likelihood.score_documents(empty).count() == 0
+
+
+def test_random_letters_lower_the_pseudo_likelihood_of_rare_words(spark):
+    """The garbled text is made up for this test."""
+    draw = random.Random(4)
+    words = [a + b for a in "under over out back fore side water fire hand foot sun moon".split() for b in "line way side land fall work light mark stone house ward man".split()]
+    texts = [draw.choices(words, k=80) for _ in range(60)]
+    garbled = ["".join(draw.choices(ascii_lowercase, k=len(w))) for w in texts[0]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([*texts, garbled])], "doc_id long, text string")
+    score = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_documents(df).collect()}
+    assert score[60] < 1.5 * score[0] < 0
