@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, data_dir)`` and keeps its checkpoint and published versions in one
 folder for that ``data_dir``. A later call resumes from the saved progress, reads only new files
-and returns the newest published result.
+and returns the newest published result. Where a table is a single file that has been replaced, it
+starts anew.
 """
 
 from __future__ import annotations
@@ -14,42 +15,44 @@ from runlens.sources.tables import load_table
 from runlens.streaming import continuous
 
 
-def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
-    """The folder to stream a table from, and the file name to keep if other tables share it.
+def _source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None, str]:
+    """The folder to stream a table from, the file name to keep if other tables share it, and what progress belongs to.
 
     A table that is a folder of files is streamed itself, whatever its files are called.
     """
     folder, file = data_dir.rstrip("/"), f"{name}.parquet"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file}")
     status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    return (f"{folder}/{file}", None) if status.isDirectory() else (folder, file)
+    if status.isDirectory():
+        return f"{folder}/{file}", None, folder
+    return folder, file, f"{folder}@{status.getLen()}-{status.getModificationTime()}"
 
 
 def stream_job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-job run statistics kept current from the run-history stream."""
-    paths = continuous.StreamPaths(stable_dir(spark, "stream-job-stats", data_dir))
-    source, name = _source(spark, data_dir, "job_runs")
+    source, name, version = _source(spark, data_dir, "job_runs")
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-job-stats", version))
     return continuous.stream_job_stats(spark, load_table(spark, data_dir, "jobs"), source, paths, glob=name)
 
 
 def stream_hourly_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests and mean latency kept current from the request-log stream."""
-    paths = continuous.StreamPaths(stable_dir(spark, "stream-latency", data_dir))
-    source, name = _source(spark, data_dir, "serving_log")
+    source, name, version = _source(spark, data_dir, "serving_log")
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-latency", version))
     return continuous.stream_hourly_latency(spark, source, paths, glob=name)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for three or more consecutive failures, kept current from the run stream."""
-    paths = continuous.StreamPaths(stable_dir(spark, "stream-alerts", data_dir))
-    source, name = _source(spark, data_dir, "job_runs")
+    source, name, version = _source(spark, data_dir, "job_runs")
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-alerts", version))
     return continuous.stream_failure_alerts(spark, source, paths, glob=name)
 
 
 def stream_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded chunk index kept current from the stream of knowledge-base changes."""
-    paths = continuous.StreamPaths(stable_dir(spark, "stream-index", data_dir))
-    source, name = _source(spark, data_dir, "kb_files")
+    source, name, version = _source(spark, data_dir, "kb_files")
+    paths = continuous.StreamPaths(stable_dir(spark, "stream-index", version))
     return continuous.stream_vector_index(spark, source, paths, glob=name)
 
 

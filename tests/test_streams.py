@@ -8,6 +8,7 @@ import shutil
 import tempfile
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,3 +85,11 @@ def test_restart_gives_same_result(spark, sf0001):
     alerts_paths = continuous.StreamPaths(tempfile.mkdtemp(prefix="stream-alerts-"))
     continuous.stream_failure_alerts(spark, live, alerts_paths, files_per_batch=1)
     assert_same(continuous.stream_failure_alerts(spark, live, alerts_paths, files_per_batch=1), sf0001, sp.STREAM_FAILURE_ALERTS_SQL)
+
+
+def test_replaced_single_file_is_read_again(spark, sf0001, tmp_path):
+    log = pq.read_table(f"{sf0001}/serving_log.parquet")
+    for part in (log.slice(0, 20), log):
+        pq.write_table(part, tmp_path / "serving_log.parquet")
+        found = sp.stream_hourly_latency(spark, str(tmp_path)).agg(F.sum("requests")).first()[0]
+        assert found == len(set(part["request_id"].to_pylist()))
