@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.arrays import BASE, SubstringHashes, mix, text_bytes, text_slices, word_spans
@@ -316,11 +316,24 @@ def cut_repeats(docs: DataFrame, length: int = 400, reach: int = 80, most_segmen
     return own.drop("__text_key").mapInArrow(cut, schema)
 
 
-def repeat_report(spark, data_dir: str) -> DataFrame:
-    """Bytes of every document, those that repeat elsewhere, and a digest of what remains."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def covered_bytes(spans: Column) -> Column:
+    """How many bytes lie in sorted spans, those in several of them once."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
+    more = lambda x, s: F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], x["end"]))
+    return F.aggregate(spans, start, lambda x, s: F.struct((x["n"] + more(x, s)).alias("n"), F.greatest(x["end"], s["end"]).alias("end")), lambda x: x["n"])
+
+
+def repeat_report(spark, data_dir: str, words: int = 51) -> DataFrame:
+    """Bytes of every document, those that repeat elsewhere, and a digest of what remains.
+
+    n_passage_bytes counts the bytes in runs of ``words`` words that occur more than once; such
+    passages can be shorter than the byte strings that are removed.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return cut_repeats(docs).select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    found = cut_repeats(docs).select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text_key")
+    passages = repeated_word_spans(docs, words).select("text_key", covered_bytes(F.col("spans")).cast("long").alias("n_passage_bytes"))
+    return found.join(passages, "text_key", "left").drop("text_key").fillna(0, ["n_passage_bytes"])
 
 
 def drop_repeats(docs: DataFrame, words: int = 51) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tempfile
 from collections import Counter, defaultdict
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
@@ -114,6 +115,10 @@ def test_repeated_passages_of_51_short_words_are_cut(spark):
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     found = {r.doc_id: r.text for r in repeats.drop_repeats(df).collect()}
     assert found == {i: t and t.replace(passage, "") for i, t in enumerate(texts)}
+    folder = tempfile.mkdtemp(prefix="runlens-repeats-")
+    df.write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_passage_bytes) for r in repeats.repeat_report(spark, folder).collect()}
+    assert found == {i: (len(t or ""), 0, len(passage) * (passage in (t or ""))) for i, t in enumerate(texts)}
 
 
 def test_merged_transforms_find_repeats_across_shards():
