@@ -275,7 +275,7 @@ def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
     likely = probably_among(texts, of_text, "text_key").join(of_text, "text_key")
     windows = stored(likely.mapInArrow(window_rows, "text_key long, start long, end long, window long"), "word-windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    spans = windows.join(twice, "window").select("text_key", F.struct(F.col("start").cast("int"), F.col("end").cast("int")).alias("span"))
+    spans = windows.join(twice, "window").select("text_key", F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")).alias("span"))
     return stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("spans")), "repeated-word-spans")
 
 
