@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from runlens.operators import chunking, vector_index
 from runlens.session import stable_dir
-from runlens.sources.knowledge_base import is_markdown_file, kb_snapshot, latest_modified, list_files, newest_versions
+from runlens.sources.knowledge_base import folder_at, is_markdown_file, kb_snapshot, latest_modified, list_files, newest_versions
+from runlens.sources.published import VersionedTable
 from runlens.sources.tables import distinct_runs, load_table, ntz_literal
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ def chunk_kb_files(spark: SparkSession, data_dir: str) -> DataFrame:
     kb = _kb(spark, data_dir)
     as_of = latest_modified(kb)
     chunks = chunks_at(kb, as_of)
-    written = vector_index.VersionedTable(spark, stable_dir(spark, "kb-chunks", data_dir)).replace(chunks)
+    written = VersionedTable(spark, stable_dir(spark, "kb-chunks", data_dir)).replace(chunks)
     got, expected = written.count(), chunks.count()
     if got != expected:
         raise RuntimeError(f"chunk table holds {got} rows, expected {expected}")
@@ -152,16 +153,16 @@ def embed_kb_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the index of this ``data_dir`` level with the newest change.
 
-    A first run builds it as of 30 days earlier and then refreshes it, which embeds only
-    inserted and edited chunks. Later runs refresh the index that is there; without a change
-    they publish nothing.
+    A first run builds it as of 30 days earlier and then refreshes it. A refresh chunks only files
+    that changed, embeds only inserted and edited chunks, and writes only the parts of the index
+    that hold them; without a change it publishes nothing.
     """
     kb = _kb(spark, data_dir)
     t_old, t_new = _snapshot_times(kb)
-    store = vector_index.VersionedTable(spark, stable_dir(spark, "kb-index", data_dir))
-    if store.current_version() is None:
-        vector_index.refresh(store, chunks_at(kb, t_old))
-    return vector_index.refresh(store, chunks_at(kb, t_new))
+    index = vector_index.ChunkIndex(spark, stable_dir(spark, "kb-index", data_dir))
+    if not index.exists():
+        index.refresh(folder_at(kb, t_old))
+    return index.refresh(folder_at(kb, t_new))
 
 
 _SNAPSHOT = """

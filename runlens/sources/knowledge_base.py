@@ -44,6 +44,20 @@ def kb_snapshot(kb_files: DataFrame, as_of=None) -> DataFrame:
     return live.select(F.col("path").alias("source_file"), F.col("content").alias("raw_content"))
 
 
+def file_versions(changes: DataFrame) -> DataFrame:
+    """Changes as ``(source_file, version, present, raw_content)``.
+
+    Versions of a file are texts that sort in the order of its changes.
+    """
+    version = F.concat_ws("#", F.col("modified_at").cast("string"), F.lpad(F.col("file_id").cast("string"), 20, "0"))
+    return changes.select(F.col("path").alias("source_file"), version.alias("version"), (~F.col("deleted")).alias("present"), F.col("content").alias("raw_content"))
+
+
+def folder_at(kb_files: DataFrame, as_of=None) -> DataFrame:
+    """The Markdown files in the folder at ``as_of`` with their versions: ``(source_file, version, raw_content)``."""
+    return file_versions(newest_versions(kb_files.filter(is_markdown_file(F.col("path"))), as_of)).where("present").drop("present")
+
+
 def list_files(snapshot: DataFrame) -> DataFrame:
     """Inventory of a snapshot: path, file name and UTF-8 size, ordered by name then path."""
     return snapshot.select(

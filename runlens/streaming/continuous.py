@@ -16,14 +16,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.operators import chunking, vector_index
+from runlens.operators import vector_index
 from runlens.operators.reliability import failure_streak_positions
 from runlens.operators.service_log import hour_floor
-from runlens.sources.knowledge_base import is_markdown_file
+from runlens.sources.knowledge_base import file_versions, is_markdown_file, newest_versions
+from runlens.sources.published import VersionedTable
 from runlens.sources.tables import JOB_RUNS, KB_FILES, SERVING_LOG, half_up, pct
 
 
@@ -63,7 +64,7 @@ def _run(stream_df: DataFrame, paths: StreamPaths, handler, mode: str, available
     return query
 
 
-def _publisher(spark: SparkSession, store: vector_index.VersionedTable):
+def _publisher(spark: SparkSession, store: VersionedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not store.has_version(batch_id):
             store.publish(batch, batch_id)
@@ -92,7 +93,7 @@ def run_stats_stream(runs: DataFrame) -> DataFrame:
 def stream_job_stats(spark: SparkSession, jobs: DataFrame, runs_path: str, paths: StreamPaths,
                      files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
     """Run the statistics stream to the end of its input; return job stats for every catalog job."""
-    store = vector_index.VersionedTable(spark, paths.table("job_stats"))
+    store = VersionedTable(spark, paths.table("job_stats"))
     stream = run_stats_stream(read_stream(spark, runs_path, JOB_RUNS, files_per_batch, glob))
     _run(stream, paths, _publisher(spark, store), "complete")
     return job_stats_from_aggregates(jobs, store.read())
@@ -131,7 +132,7 @@ def latency_stream(log: DataFrame) -> DataFrame:
 def stream_hourly_latency(spark: SparkSession, log_path: str, paths: StreamPaths, files_per_batch: int | None = None,
                           glob: str | None = None) -> DataFrame:
     """Run the latency stream to the end of its input; return requests and mean latency per hour."""
-    store = vector_index.VersionedTable(spark, paths.table("hourly_latency"))
+    store = VersionedTable(spark, paths.table("hourly_latency"))
     stream = latency_stream(read_stream(spark, log_path, SERVING_LOG, files_per_batch, glob))
     _run(stream, paths, _publisher(spark, store), "complete")
     agg = store.read()
@@ -161,7 +162,7 @@ def stream_failure_alerts(spark: SparkSession, runs_path: str, paths: StreamPath
     therefore retracts the alerts after it.
     """
     runs_root = paths.table("runs")
-    alerts = vector_index.VersionedTable(spark, paths.table("alerts"))
+    alerts = VersionedTable(spark, paths.table("alerts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if alerts.has_version(batch_id):
@@ -182,55 +183,20 @@ def stream_failure_alerts(spark: SparkSession, runs_path: str, paths: StreamPath
 
 # ---- vector index ------------------------------------------------------------------------
 
-def _newest_per_path(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def stream_vector_index(spark: SparkSession, kb_path: str, paths: StreamPaths, files_per_batch: int | None = None,
                         glob: str | None = None) -> DataFrame:
     """Keep the embedded chunk index current while file changes stream in.
 
-    State is the newest known version of every path. A batch merges its rows into that
-    state; only paths whose winning version changed are re-chunked, and only their new or
-    edited chunks are embedded. A late, older version loses to the stored newer one, and a
-    winning deletion removes the path's chunks. State and index are published under the
-    batch id, index last.
+    The index remembers the newest version of every path. A batch takes in only versions that come
+    after those, chunks and embeds what they changed, and writes only the parts of the index that
+    hold their paths. A late, older version changes nothing, and neither does a batch that is
+    played again after a stop. A deletion removes the path's chunks.
     """
-    state = vector_index.VersionedTable(spark, paths.table("paths"))
-    index = vector_index.VersionedTable(spark, paths.table("index"))
+    index = vector_index.ChunkIndex(spark, paths.table("index"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if index.has_version(batch_id):
-            return
-        prev_version = index.current_version()
-        prev_state = spark.read.parquet(state.path(prev_version)) if prev_version is not None else None
-        prev_index = index.read()
-        incoming = _newest_per_path(batch.select(*KB_FILES.fieldNames()))
-        merged = incoming if prev_state is None else _newest_per_path(prev_state.unionByName(incoming))
-        new_state = state.publish(merged, batch_id)
-        if prev_state is None:
-            changed = new_state.select("path")
-        else:
-            old = prev_state.select("path", F.col("file_id").alias("_old_id"))
-            changed = new_state.join(old, "path", "left").filter(
-                F.col("_old_id").isNull() | (F.col("_old_id") != F.col("file_id"))
-            ).select("path")
-        live = new_state.join(changed, "path", "left_semi").filter(is_markdown_file(F.col("path")) & ~F.col("deleted"))
-        snapshot = live.select(F.col("path").alias("source_file"), F.col("content").alias("raw_content"))
-        chunks = chunking.chunk_table(snapshot, F.lit(None).cast("timestamp_ntz"))
-        touched = changed.select(F.col("path").alias("source_file"))
-        if prev_index is None:
-            updated, _ = vector_index.refreshed_index(None, chunks)
-            result = updated
-        else:
-            untouched = prev_index.join(touched, "source_file", "left_anti")
-            updated, _ = vector_index.refreshed_index(prev_index.join(touched, "source_file", "left_semi"), chunks)
-            result = untouched.unionByName(updated.select(*vector_index.INDEX_COLUMNS))
-        index.publish(result.select(*vector_index.INDEX_COLUMNS), batch_id)
+        changes = batch.filter(is_markdown_file(F.col("path")))
+        index.update(file_versions(newest_versions(changes)))
 
     _run(read_stream(spark, kb_path, KB_FILES, files_per_batch, glob), paths, handle, "append")
-    out = index.read()
-    return out if out is not None else spark.createDataFrame(
-        [], "source_file string, chunk_index int, job_id long, job_name string, content string, embedding array<float>"
-    )
+    return index.index.read()

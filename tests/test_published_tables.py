@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from runlens.functions.formatting import format_timestamp, parse_tags
 from runlens.operators import reports, run_quality, run_stats
-from runlens.operators.vector_index import VersionedTable
 from runlens.plans import knowledge_base, platform, run_history, run_insights, streams
 from runlens.session import stable_dir
+from runlens.sources.published import VersionedTable
 from runlens.sources.tables import load_table, ntz_literal
 from tests.compare import assert_same, spark_rows
 
@@ -67,7 +67,7 @@ def test_second_run_replaces_the_first(spark, folders):
         assert VersionedTable(spark, root).current_version() == 2
     knowledge_base.refresh_vector_index(spark, folders)
     knowledge_base.refresh_vector_index(spark, folders)
-    assert VersionedTable(spark, stable_dir(spark, "kb-index", folders)).current_version() == 2
+    assert VersionedTable(spark, stable_dir(spark, "kb-index", folders) + "/index/lists").current_version() == 2
 
 
 def test_wall_times_in_a_zone_with_daylight_saving(spark, sf0001):
