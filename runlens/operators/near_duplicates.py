@@ -1,12 +1,9 @@
-"""Approximate search at scale: near-duplicate chunks and pruned nearest-chunk search.
+"""Near-duplicate chunks at scale.
 
 Near duplicates use MinHash with banding (locality-sensitive hashing). Chunks with the
 exact same shingle set are grouped first, so a text repeated many times is hashed once;
 candidates come from band collisions between distinct sets and are then verified with
 the exact Jaccard index, so every returned pair is exact.
-
-Nearest-chunk search for large batches reuses the exact inverted-index search; see
-``approx_nearest`` for why candidate lists are not cut.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.functions.formatting import let
-from runlens.operators import retrieval
 
 SHINGLE = 5
 BANDS = 20
@@ -106,15 +102,3 @@ def near_duplicate_pairs(chunks: DataFrame, threshold: float = 0.8, bands: int =
         F.when(first, F.col("i2")).otherwise(F.col("i1")).alias("chunk_index_b"),
         "jaccard",
     )
-
-
-def approx_nearest(chunks: DataFrame, searches: DataFrame) -> DataFrame:
-    """Nearest chunks for every search, within the approximate-search error budget.
-
-    Pruning candidates to a query's selective terms kept only about 60% of the exact
-    hits on this kind of text, because the best chunks often share only common terms
-    with the query. Candidate lists are therefore not cut: the search runs the exact
-    inverted-index join (which never pairs a query with a chunk it shares no term with)
-    and answers each distinct term list once, so its error is zero.
-    """
-    return retrieval.similarity_search(chunks, searches)

@@ -1,29 +1,13 @@
-"""The service's SQL tool: screening, read-only guarding and running logged statements.
+"""Screening of the statements that the service's SQL tool was asked to run.
 
-Screening is the service's historical first-token rule, kept as a label for audits. The
-guard asks Spark's own SQL parser whether a text is exactly one query (SELECT, VALUES,
-TABLE or FROM forms, optionally parenthesized or behind WITH). The parser lives in the
-driver's JVM, so the guard parses each distinct statement once, streaming the distinct
-texts through the driver in bounded batches and writing decisions to shared storage; no
-batch holds more than ``batch_size`` statements.
+The service's historical first-token rule is kept as a label, so that audits can find what it let through.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.session import fresh_dir
-
-# One statement-ending semicolon, followed only by white space and comments.
-TRAILING_SEMICOLON = re.compile(r";((?:\s|--[^\n]*|/\*.*?\*/)*)\Z", re.S)
-
-REJECTED = "Rejected: only a single read-only query may run."
-NO_ROWS = "Query returned 0 rows."
-
 
 def strip_comments(sql: Column) -> Column:
     """Remove ``--`` comments to the end of their line, then ``/* ... */`` comments.
@@ -45,111 +29,3 @@ def screen_statements(calls: DataFrame) -> DataFrame:
     """Label each call by the first-token rule: ``(call_id, first_token, is_select)``."""
     tok = first_token(F.col("sql_text"))
     return calls.select("call_id", tok.alias("first_token"), (tok == "SELECT").alias("is_select"))
-
-
-def _parser(spark: SparkSession):
-    try:
-        return spark._jsparkSession.sessionState().sqlParser()
-    except Exception as exc:
-        raise RuntimeError("the SQL guard needs a classic Spark session with a JVM parser") from exc
-
-
-def is_single_query(parser, text: str | None) -> bool:
-    """True when ``text`` parses as exactly one query and nothing else."""
-    if text is None or not text.strip():
-        return False
-    candidates = [text]
-    without_end = TRAILING_SEMICOLON.sub(r"\1", text, count=1)
-    if without_end != text:
-        candidates.append(without_end)
-    for candidate in candidates:
-        try:
-            parser.parseQuery(candidate)
-            return True
-        except Exception:
-            continue
-    return False
-
-
-def statement_decisions(spark: SparkSession, texts: DataFrame, work_dir: str, batch_size: int = 5000) -> DataFrame:
-    """``(sql_text, accepted)`` for each distinct non-null text of ``texts``."""
-    parser = _parser(spark)
-    distinct = texts.select("sql_text").filter(F.col("sql_text").isNotNull()).distinct()
-    rows = distinct.toLocalIterator()
-    wrote = False
-    while True:
-        batch = list(itertools.islice(rows, batch_size))
-        if not batch:
-            break
-        decisions = [(r.sql_text, is_single_query(parser, r.sql_text)) for r in batch]
-        spark.createDataFrame(decisions, "sql_text string, accepted boolean").write.mode("append").parquet(work_dir)
-        wrote = True
-    if not wrote:
-        return spark.createDataFrame([], "sql_text string, accepted boolean")
-    return spark.read.parquet(work_dir)
-
-
-def guard_statements(spark: SparkSession, calls: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """``(call_id, accepted)``: whether each logged statement is a single read-only query."""
-    decisions = statement_decisions(spark, calls, work_dir or fresh_dir(spark, "sql-decisions"))
-    out = calls.select("call_id", "sql_text").join(decisions, "sql_text", "left")
-    return out.select("call_id", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
-
-
-def guard_disagreements(spark: SparkSession, calls: DataFrame) -> DataFrame:
-    """Calls where the first-token label and the parser.s decision differ."""
-    screened = screen_statements(calls)
-    guarded = guard_statements(spark, calls)
-    both = calls.select("call_id", "sql_text").join(screened, "call_id").join(guarded, "call_id")
-    return both.filter(F.col("is_select") != F.col("accepted")).select("call_id", "sql_text", "is_select", "accepted")
-
-
-def _cell(value) -> str:
-    text = "" if value is None else str(value)
-    return text.replace("|", "\\|").replace("\n", " ")
-
-
-def markdown_table(columns: list[str], rows: list[tuple]) -> str:
-    """Rows as a pipe table with a header and no index column; no rows gives a notice."""
-    if not rows:
-        return NO_ROWS
-    head = "| " + " | ".join(_cell(c) for c in columns) + " |"
-    rule = "| " + " | ".join("---" for _ in columns) + " |"
-    body = ["| " + " | ".join(_cell(v) for v in row) + " |" for row in rows]
-    return "\n".join([head, rule, *body])
-
-
-def run_statement(spark: SparkSession, parser, text: str | None, max_rows: int = 50) -> str:
-    """Run one statement read-only and render at most ``max_rows`` rows, or say why not."""
-    if not is_single_query(parser, text):
-        return REJECTED
-    try:
-        df = spark.sql(text).limit(max_rows)
-        rows = [tuple(r) for r in df.collect()]
-        return markdown_table(df.columns, rows)
-    except Exception as exc:
-        first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return f"Error: {first_line}"
-
-
-def run_tool_calls(spark: SparkSession, calls: DataFrame, work_dir: str, max_rows: int = 50, batch_size: int = 500) -> DataFrame:
-    """Run every distinct logged statement once and attach its Markdown result to each call.
-
-    Statements are parsed before anything runs, so commands and writes never execute;
-    each accepted query is capped at ``max_rows`` rows before any row leaves the
-    executors. Results are written in batches to ``work_dir`` and joined back by text.
-    """
-    parser = _parser(spark)
-    distinct = calls.select("sql_text").distinct()
-    rows = distinct.toLocalIterator()
-    wrote = False
-    while True:
-        batch = list(itertools.islice(rows, batch_size))
-        if not batch:
-            break
-        results = [(r.sql_text, run_statement(spark, parser, r.sql_text, max_rows)) for r in batch]
-        spark.createDataFrame(results, "sql_text string, result string").write.mode("append").parquet(work_dir)
-        wrote = True
-    results = spark.read.parquet(work_dir) if wrote else spark.createDataFrame([], "sql_text string, result string")
-    out = calls.select("call_id", "request_id", "sql_text").join(results, calls["sql_text"].eqNullSafe(results["sql_text"]), "left")
-    return out.select("call_id", "request_id", calls["sql_text"], F.coalesce(results["result"], F.lit(REJECTED)).alias("result"))

@@ -1,4 +1,4 @@
-"""Report jobs: rendered job reports, their sections and display fields; SQL tool jobs.
+"""Report jobs: rendered job reports, their sections and display fields; screening of SQL statements.
 
 Each job takes ``(spark, data_dir)``. ``*_SQL`` constants state exact results in SQL
 over views named like the tables.
@@ -6,6 +6,8 @@ over views named like the tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from runlens.functions.formatting import (
     document_name, escape_cell, format_duration, format_tags, format_timestamp, or_default, parse_tags, status_icon,
 )
 from runlens.operators import reports, run_stats, sql_tools
-from runlens.session import fresh_dir
+from runlens.operators.job_knowledge import JobKnowledge
+from runlens.session import fresh_dir, stable_dir
 from runlens.sources.tables import catalog_runs, distinct_runs, load_table, ntz_literal
 
 
@@ -32,14 +35,7 @@ def render_job_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     generated = runs.agg(F.max("start_time")).first()[0]
     stamp = ntz_literal(generated) if generated is not None else F.lit(None).cast("timestamp_ntz")
     docs = reports.job_reports(run_stats.job_details(jobs, runs), stamp)
-    folder = fresh_dir(spark, "job-reports")
-    ledger_dir = fresh_dir(spark, "job-reports-ledger")
-    # The ledger is written once, so the files are written exactly once per file name.
-    reports.write_documents(docs, folder).write.parquet(ledger_dir)
-    ledger = spark.read.parquet(ledger_dir)
-    failed = ledger.filter(F.col("error").isNotNull()).limit(5).collect()
-    if failed:
-        raise RuntimeError(f"report files failed: {[(r.file_name, r.error) for r in failed]}")
+    ledger = reports.publish_documents(docs, fresh_dir(spark, "job-reports"))
     # File names derive from the catalog alone, so attaching job ids needs no second pass over runs.
     names = jobs.select("job_id", document_name(F.col("job_name"), F.col("job_id")).alias("file_name"))
     return names.join(ledger, "file_name").select("job_id", "file_name", "bytes", "error")
@@ -94,27 +90,24 @@ def screen_sql_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_tools.screen_statements(load_table(spark, data_dir, "sql_tool_calls"))
 
 
-def guard_sql_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each logged SQL statement is a single read-only query."""
-    return sql_tools.guard_statements(spark, load_table(spark, data_dir, "sql_tool_calls"))
-
+REFRESH_FROM, REFRESH_TO = dt.datetime(2025, 4, 18), dt.datetime(2025, 4, 25)
 
-def sql_guard_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statements where the first-token rule and the parser disagree."""
-    return sql_tools.guard_disagreements(spark, load_table(spark, data_dir, "sql_tool_calls"))
 
+def refresh_job_knowledge(spark: SparkSession, data_dir: str, since: dt.datetime = REFRESH_FROM, until: dt.datetime = REFRESH_TO) -> DataFrame:
+    """Bring every job's report, chunks and vectors from ``since`` to ``until``, each where later jobs find it.
 
-def run_sql_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run each logged statement read-only over ``jobs`` and ``job_runs``; first 50 rows as Markdown.
-
-    The two tables are registered as temporary views of this session under their own
-    names, which is what the logged statements refer to.
+    A first run publishes everything as of ``since``. From then on only jobs whose history or
+    catalog row changed are written again. ``changed`` tells which jobs ran in between.
     """
     jobs, runs = _jr(spark, data_dir)
-    jobs.createOrReplaceTempView("jobs")
-    runs.createOrReplaceTempView("job_runs")
-    calls = load_table(spark, data_dir, "sql_tool_calls")
-    return sql_tools.run_tool_calls(spark, calls, fresh_dir(spark, "sql-tool-results"))
+    knowledge = JobKnowledge(spark, stable_dir(spark, "job-knowledge", data_dir))
+    if not knowledge.reports.exists():
+        knowledge.refresh(jobs, runs, since)
+    published = knowledge.refresh(jobs, runs, until)
+    ran = runs.where((F.col("start_time") > ntz_literal(since)) & (F.col("start_time") <= ntz_literal(until))).select("job_id").distinct()
+    return published.join(ran.withColumn("changed", F.lit(True)), "job_id", "left").select(
+        "job_id", F.col("source_file").alias("file_name"), "report", "chunks", F.coalesce("changed", F.lit(False)).alias("changed")
+    )
 
 
 REPORT_FILE_NAMES_SQL = """

@@ -51,25 +51,20 @@ def test_document_name_round_trip(spark):
     assert (row.i, row.n) == (None, "notes.md")
 
 
-@pytest.mark.parametrize("text,screen,guard", [
-    ("select 1", True, True),
-    ("/* c */ SELECT 1", True, True),
-    ("", False, False),
-    ("DROP TABLE t", False, False),
-    ("WITH a AS (SELECT 1) INSERT INTO t SELECT * FROM a", False, False),
-    ("WITH a AS (SELECT 1) SELECT * FROM a", False, True),
-    ("/* -- */ INSERT INTO t /*\n*/ SELECT 1", True, False),
-    ("SELECT 1; DROP TABLE jobs", True, False),
-    ("SELECT 1;", True, True),
-    ("SELECT 1;;", True, False),
-    ("(SELECT 1)", False, True),
-    ("SHOW TABLES", False, False),
+@pytest.mark.parametrize("text,screen", [
+    ("select 1", True),
+    ("/* c */ SELECT 1", True),
+    ("", False),
+    ("DROP TABLE t", False),
+    ("WITH a AS (SELECT 1) SELECT * FROM a", False),
+    ("/* -- */ INSERT INTO t /*\n*/ SELECT 1", True),
+    ("SELECT 1; DROP TABLE jobs", True),
+    ("(SELECT 1)", False),
 ])
-def test_screen_and_guard(spark, text, screen, guard):
+def test_screening(spark, text, screen):
     # Statements made up for the test.
     calls = spark.createDataFrame([(1, 1, text)], "call_id long, request_id long, sql_text string").withColumn("called_at", F.current_timestamp())
     assert sql_tools.screen_statements(calls).first().is_select is screen
-    assert sql_tools.guard_statements(spark, calls).first().accepted is guard
 
 
 def test_render_job_reports_writes_files(spark, sf0001):
@@ -77,10 +72,3 @@ def test_render_job_reports_writes_files(spark, sf0001):
     assert ledger and all(r.error is None and r.bytes > 0 for r in ledger)
     names = {r.file_name for r in ledger}
     assert len(names) == len(ledger)
-
-
-def test_run_sql_tool_calls(spark, sf0001):
-    out = rp.run_sql_tool_calls(spark, sf0001).collect()
-    assert out
-    for r in out:
-        assert r.result.startswith(("|", "Rejected", "Error", "Query returned 0 rows."))
