@@ -98,13 +98,15 @@ def most_failures(jobs: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def failures_in_window(runs: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """FAILED runs starting in ``(as_of - days, as_of]``, repeated deliveries included."""
+    start = F.col("start_time")
+    return runs.filter((F.col("status") == "FAILED") & (start > ntz_literal(as_of - dt.timedelta(days=days))) & (start <= ntz_literal(as_of)))
+
+
 def failed_in_window(runs: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """Jobs with FAILED runs starting in ``(as_of - days, as_of]``, with counts and bounds."""
-    lo = as_of - dt.timedelta(days=days)
-    start = F.col("start_time")
-    hits = runs.filter(
-        (F.col("status") == "FAILED") & (start > ntz_literal(lo)) & (start <= ntz_literal(as_of))
-    )
+    hits = failures_in_window(runs, as_of, days)
     return distinct_runs(hits, "job_id", "start_time").groupBy("job_id").agg(
         F.count("run_id").alias("failed_runs"),
         F.min("start_time").alias("first_failure"),

@@ -75,6 +75,26 @@ KB_SEARCHES = T.StructType([
     T.StructField("num_results", T.IntegerType()),
 ])
 
+CHAT_SESSIONS = T.StructType([
+    T.StructField("request_id", T.LongType(), False),
+    T.StructField("session_id", T.LongType()),
+])
+
+HIT = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("chunk_index", T.IntegerType()),
+    T.StructField("score", T.DoubleType()),
+])
+
+TOOL_RESULTS = T.StructType([
+    T.StructField("result_id", T.LongType(), False),
+    T.StructField("round_id", T.LongType()),
+    T.StructField("search_id", T.LongType()),
+    T.StructField("call_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("hits", T.ArrayType(HIT)),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "jobs": JOBS,
     "job_runs": JOB_RUNS,
@@ -82,6 +102,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "serving_log": SERVING_LOG,
     "sql_tool_calls": SQL_TOOL_CALLS,
     "kb_searches": KB_SEARCHES,
+    "chat_sessions": CHAT_SESSIONS,
+    "tool_results": TOOL_RESULTS,
 }
 
 
