@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from runlens.llm.arrays import BASE, SubstringHashes, mix, text_bytes, text_slices, word_spans
 from runlens.llm.near_duplicates import probably_among
-from runlens.llm.storage import stored
+from runlens.llm.storage import stored, with_text
 
 SHARD_SEGMENTS = 2_000
 GROUP_SEGMENTS = 8_000
@@ -344,6 +344,7 @@ def drop_repeats(docs: DataFrame, words: int = 51) -> DataFrame:
     Where a cut splits a letter of several bytes, U+FFFD stands for what remains of it. Texts that
     consisted of repeated passages only stay as empty texts.
     """
-    left = cut_repeats(docs, words=words)
+    own = docs.select(F.struct(*docs.columns).alias("document"), "text")  # so that no name clashes
+    left = cut_repeats(own, words=words)
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_text(left.select(text.alias("text"), "document"), docs)

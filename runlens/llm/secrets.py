@@ -14,7 +14,7 @@ rows give repeated results; other columns don't matter.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.storage import with_text
 from runlens.llm.tokens import encoding, vocabulary_path
 
 KINDS = ("assign", "access", "hex", "random")
@@ -63,14 +64,16 @@ def secret_spans(text: str, tokens_of, most_chars_per_token: float) -> list[tupl
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    starts = sorted(a for a, _, _ in spans)
-    reach = list(accumulate((b for _, _, b in sorted(spans)), max))  # how far the spans up to each one go
+    known = sorted((a, b) for a, _, b in spans)
+    starts, reach = [a for a, _ in known], list(accumulate((b for _, b in known), max))  # how far the spans up to each one go
     for m in CANDIDATE.finditer(text):
-        before = bisect_left(starts, m.end())
-        if before and reach[before - 1] > m.start():
-            continue
-        if is_random(m[0], tokens_of, most_chars_per_token):
-            spans.append((m.start(), 3, m.end()))
+        at, first = m.start(), bisect_right(reach, m.start())
+        # What a known pattern covers is taken out of the candidate; each part that is left is tested.
+        for start, end in [*known[first : bisect_left(starts, m.end())], (m.end(), m.end())]:
+            part = text[at:start]
+            if CANDIDATE.fullmatch(part) and is_random(part, tokens_of, most_chars_per_token):
+                spans.append((at, 3, start))
+            at = max(at, end)
     return sorted(spans)
 
 
@@ -94,7 +97,7 @@ def find_secrets(docs: DataFrame, vocabulary: str | None = None, most_chars_per_
 def redact_secrets(
     docs: DataFrame, mark: str = "[secret]", vocabulary: str | None = None, most_chars_per_token: float = 2.0
 ) -> DataFrame:
-    """Return the documents with every secret replaced by ``mark``, and n_chars counted anew.
+    """Return the documents with every secret replaced by ``mark``, and n_chars, where there is one, counted anew.
 
     Overlapping spans are replaced together. Texts without secrets stay as they are.
     """
@@ -114,8 +117,8 @@ def redact_secrets(
             texts = pa.array([clean(text.as_py(), tokens_of) for text in batch["text"]], batch["text"].type)
             yield batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), texts)
 
-    redacted = docs.mapInArrow(redact, docs.schema)
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    redacted = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return with_text(redacted.mapInArrow(redact, redacted.schema), docs)
 
 
 def secret_report(spark, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Toxicity by a classifier chain.
 
-Each category has a logistic model over the words of a text and their beginnings, so that
-inflected forms count together. The models form a chain: every model after the first also
+Each category has a logistic model over the words of a text, their beginnings, and the beginnings
+that several of its words share, so that inflected forms count together in any language. The models form a chain: every model after the first also
 gets the probabilities that the earlier ones gave. While the chain is trained, those are
 out-of-fold predictions, so that a later model learns how far to trust an earlier one on
 texts that it has not seen.
 
-The general label says only whether a text is toxic. The two narrower categories are toxic
-texts that hold a word of the category's list in ``TERMS``; the last link predicts the label
-itself from all words and both earlier probabilities.
+The general label says only whether a text is toxic. The two narrower categories come from the
+labelled texts themselves: toxic texts are ranked by how many telling words they hold, those of all
+languages alike. ``severe`` is the upper third of them and ``marked`` the upper two thirds. The last
+link predicts the label itself from all words and both earlier probabilities.
 
 Null and empty texts have no words and get the chain's probabilities for that, which are low.
 Labels that are null, or whose document is missing, are not used; of repeated labels the
@@ -26,16 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.arrays import LOWER, SubstringHashes, text_bytes, text_slices, word_spans
+from runlens.llm.arrays import BASE, LOWER, SubstringHashes, mix, text_bytes, text_slices, word_spans
 from runlens.llm.storage import stored
 
-#: Words that tell the narrower categories of toxic text apart.
-TERMS = {
-    "insult": ("idiot", "moron", "clown", "loser", "scum", "trash"),
-    "demeaning": ("stupid", "pathetic", "worthless", "disgusting"),
-}
-CATEGORIES = (*TERMS, "toxic")
-STEMS = (4, 5, 6)
+#: Each narrower category with the share of toxic texts that it leaves out; the label itself comes last.
+LEFT_OUT = {"severe": 2 / 3, "marked": 1 / 3}
+CATEGORIES = (*LEFT_OUT, "toxic")
+STEMS = (4, 5, 6, 7, 8)
 NOT_LETTERS = np.ones(256, bool)
 NOT_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
@@ -49,17 +47,23 @@ class Chain(NamedTuple):
 
 
 def text_words(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of each text and of their first bytes, with the text that each is in."""
+    """Hashes of the different words of each text, of their first bytes, and of first bytes that several of its words share,
+    with the text that each is in."""
     data, offsets = text_bytes(text)
     starts, ends, firsts = word_spans(data, offsets, NOT_LETTERS)
-    hashes, rows = SubstringHashes(LOWER[data]), np.repeat(np.arange(len(text)), np.diff(firsts))
-    found = [hashes.of(starts, ends)]
-    places = [rows]
+    hashes, rows = SubstringHashes(LOWER[data]), np.repeat(np.arange(len(text), dtype=np.uint64), np.diff(firsts))
+    words, apart = hashes.of(starts, ends), rows * BASE  # so that equal words of two texts differ
+    once = np.unique(words ^ apart, return_index=True)[1]
+    starts, ends, rows, apart = starts[once], ends[once], rows[once], apart[once]
+    found, places = [words[once]], [rows]
     for length in STEMS:
-        longer = ends - starts > length
-        found.append(hashes.of(starts[longer], starts[longer] + length))
-        places.append(rows[longer])
-    return np.concatenate(found).view(np.int64), np.concatenate(places)
+        longer = np.flatnonzero(ends - starts > length)
+        stems = hashes.of(starts[longer], starts[longer] + length)
+        _, first, n = np.unique(stems ^ apart[longer], return_index=True, return_counts=True)
+        shared = first[n > 1]
+        found += [stems[first], mix(stems[shared])]
+        places += [rows[longer[first]], rows[longer[shared]]]
+    return np.concatenate(found).view(np.int64), np.concatenate(places).astype(np.int64)
 
 
 def known_words(text: pa.Array, words: np.ndarray) -> np.ndarray:
@@ -149,7 +153,6 @@ def train_toxicity(
     """Train the chain on at most ``most_labels`` labelled documents and their ``most_words`` most telling words."""
     labelled = stored(labelled_documents(docs, labels, most_labels), "labelled-documents")
     words = telling_words(labelled, least, chi_squared, most_words)
-    listed = {name: known_words(pa.array([" ".join(terms)]), words)[0] > 0 for name, terms in TERMS.items()}
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +167,8 @@ def train_toxicity(
     texts = np.zeros((len(rows), len(words)), np.float32)
     for text, row in zip(texts, rows):
         text[row.there] = 1
-    narrow = [toxic & (texts[:, own] > 0).any(1) for own in listed.values()]
+    held = texts.sum(1)
+    narrow = [toxic & (held > np.quantile(held[toxic], share)) for share in LEFT_OUT.values()]
     return Chain(words, train_chain(texts, np.column_stack([*narrow, toxic])))
 
 

@@ -109,7 +109,9 @@ def vector_links(df: DataFrame, cosine: float = 0.95, sample: int = 10_000) -> D
                 ids, links = one, close @ copies
                 node, low = forest(close, one, two)
                 counted = np.concatenate([links, np.zeros(len(node), np.int64)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([ids, node])), pa.array(counted), pa.array(np.concatenate([ids, low]))], ["id", "n", "low"])
+                ids, low = np.concatenate([ids, node]), np.concatenate([ids, low])
+                tells = (counted > 0) | (ids != low)  # the others change neither sums nor links
+                yield pa.RecordBatch.from_arrays([pa.array(x[tells]) for x in (ids, counted, low)], ["id", "n", "low"])
 
     other = blocks.select("cell", *(F.col(c).alias(f"other_{c}") for c in ("ids", "copies", "rows")))
     pairs = blocks.where("not guest").select("cell", "ids", "rows").join(other, "cell").drop("cell")

@@ -121,6 +121,15 @@ def test_repeated_passages_of_51_short_words_are_cut(spark):
     assert found == {i: (len(t or ""), 0, len(passage) * (passage in (t or ""))) for i, t in enumerate(texts)}
 
 
+def test_cleaning_keeps_any_columns(spark):
+    """The key is made up for this test."""
+    text, names = prose(21, 150), ["text", "kept", "n_removed", "n_spans", "document", "spans"]
+    df = spark.createDataFrame([(text + " a", 1, "x", None, 2, "y"), (text + " b AKIA" + "Q7" * 9, 1, "x", None, 2, "y"), (None, None, None, None, None, None)], "text string, kept int, n_removed string, n_spans int, document long, spans string")
+    clean = secrets.redact_secrets(repeats.drop_repeats(df))
+    assert clean.columns == names
+    assert Counter(map(tuple, clean.collect())) == Counter([("a", 1, "x", None, 2, "y"), ("b [secret]", 1, "x", None, 2, "y"), (None,) * 6])
+
+
 def test_merged_transforms_find_repeats_across_shards():
     draw = np.random.default_rng(0)
     strings = [np.array(x, np.uint16) for x in {tuple(draw.integers(1, 4, draw.integers(5, 12))) for _ in range(40)}]
@@ -151,6 +160,9 @@ def test_random_letters_are_secrets():
         drawn = ["".join(draw.choices(letters, k=32)) for _ in range(200)]
         assert sum(secrets.secret_spans(x, tokens_of, 2.0) == [(0, 3, 32)] for x in drawn) > 180
         assert secrets.secret_spans(f"settings/of/every/other/service/{drawn[0]}", tokens_of, 2.0)
+    beside = [f"{drawn[0]}/{hashlib.md5(b'x').hexdigest()}", f"{hashlib.md5(b'y').hexdigest()}+{drawn[1]}", f"password={drawn[2]} {drawn[3]}"]
+    for text, random_part in zip(beside, (drawn[0], drawn[1], drawn[3])):
+        assert any(kind == 3 and random_part in text[a:b] for a, kind, b in secrets.secret_spans(text, tokens_of, 2.0))
     for known in ("internationalization", "path/to/some/longer_file-name", "2024-01-02-2024-01-02", "----------x----------", "a-b-c-d-e-f-g-h-i-j-k-l",
                   "01234567-89ab-cdef-0123-456789abcdef", "00112233445566778899"):
         assert not secrets.secret_spans(known, tokens_of, 2.0)
@@ -167,6 +179,24 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert toxicity.score_toxicity(empty, chain).count() == 0
 
 
+def test_toxicity_in_every_language(spark):
+    """The languages and their bad words, which share a beginning, are made up for this test."""
+    draw, ends = random.Random(5), ["a", "er", "ing", "ost", "ura", "ek"]
+    marks = ["bomente", "réeuxl", "achlich"]
+
+    def text(i: int) -> str:
+        words = [draw.choice("kptm") + draw.choice("aeou") + draw.choice("lnrs") + draw.choice(ends) + str(i % 3) for _ in range(60)]
+        bad = [marks[i % 3] + e for e in draw.sample(ends, 3)] if i % 5 == 0 else [marks[i % 3] + "ost"] * (i % 7 == 0)
+        return " ".join(words + bad)
+
+    df = spark.createDataFrame([(i, text(i), int(i % 5 == 0)) for i in range(900)], "doc_id long, text string, toxic int")
+    chain = toxicity.train_toxicity(df.select("doc_id", "text"), df.where("doc_id < 450").select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(df, chain).where("doc_id >= 450").collect()
+    for language in range(3):
+        own = [(r.toxic >= 0.5, r.doc_id % 5 == 0) for r in found if r.doc_id % 3 == language]
+        assert sum(a and b for a, b in own) >= 0.8 * sum(b for _, b in own) and sum(a and not b for a, b in own) <= 0.05 * len(own)
+
+
 def test_byte_bpe(docs, rows, empty):
     path = tokens.vocabulary_path("byte_bpe_multi_50k.tiktoken")
     expected = Counter((r[0], tuple(tokens.encoding(path).encode_ordinary(r[1] or "")), (r[1] or "").encode()) for r in rows)
