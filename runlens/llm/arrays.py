@@ -52,14 +52,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class SubstringHashes:
-    """Hashes of any substrings of one byte array."""
+    """Hashes of any substrings of one byte array, or of another array whose numbers have ``values``."""
 
-    def __init__(self, data: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> None:
         powers = np.full(len(data), BASE)
         powers[:1] = 1
         np.cumprod(powers, out=powers)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * powers, out=self.sums[1:])
+        np.cumsum(values[data] * powers, out=self.sums[1:])
         del powers
         self.inverse = np.full(len(data) + 1, BASE_INVERSE)
         self.inverse[0] = 1

@@ -228,39 +228,41 @@ def word_windows(text: pa.Array, words: int) -> dict[str, np.ndarray]:
     if not n:
         return {k: np.zeros(0, np.int64) for k in ("row", "start", "end", "window", "at", "core")}
     hashes = SubstringHashes(data).of(starts, ends)
-    powers = np.cumprod(np.full(words, BASE))
-
-    def runs_of(count: int) -> np.ndarray:
-        found = np.zeros(len(hashes) - count + 1, np.uint64)
-        for place in range(count):
-            found += hashes[place : place + len(found)] * powers[place]
-        return mix(found)
-
-    cores, high = runs_of(half), np.uint64(0xFFFFFFFF00000000)
+    in_a_row = SubstringHashes(np.arange(len(hashes)), hashes)
+    cores, high = in_a_row.windows(half), np.uint64(0xFFFFFFFF00000000)
     at = (sliding_minimum(cores & high | np.arange(len(cores), dtype=np.uint64), words - half + 1) & ~high).astype(np.int64)
     row = np.searchsorted(firsts, np.arange(n), "right") - 1
     inside = np.flatnonzero(np.arange(n) + words <= firsts[row + 1])
     row, at = row[inside], at[inside]
     return {
         "row": row, "start": starts[inside] - offsets[row], "end": ends[inside + words - 1] - offsets[row],
-        "window": runs_of(words)[inside].view(np.int64), "at": at, "core": cores[at].view(np.int64),
+        "window": in_a_row.windows(words)[inside].view(np.int64), "at": at, "core": cores[at].view(np.int64),
     }
 
 
 def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
-    """Return text_key and ``spans``, bytes of the text in runs of ``words`` words that repeat, for texts that have any."""
+    """Return text_key and ``spans``, bytes of the text in runs of ``words`` words that repeat, for texts that have any.
+
+    Neighbouring windows with one core travel as a segment. Where a core's segments are all the same,
+    their windows all repeat; only those of other cores are counted one by one.
+    """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= 2 * words - 1)
 
-    def core_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 found = word_windows(part["text"], words)
                 first = np.unique(found["at"], return_index=True)[1]
-                yield pa.RecordBatch.from_arrays([part["text_key"].take(pa.array(found["row"][first])), pa.array(found["core"][first])], ["text_key", "core"])
+                last = np.append(first[1:], len(found["at"]))[: len(first)] - 1
+                ends = found["window"][[first, last]].view(np.uint64)  # these two windows hold all words of the segment
+                whole = mix(ends[0] * BASE + ends[1] + (last - first).astype(np.uint64)).view(np.int64)
+                columns = [found["core"][first], whole, found["start"][first], found["end"][last]]
+                yield pa.RecordBatch.from_arrays([part["text_key"].take(pa.array(found["row"][first])), *map(pa.array, columns)], ["text_key", "core", "whole", "start", "end"])
 
-    cores = stored(texts.mapInArrow(core_rows, "text_key long, core long"), "word-cores")
-    repeated = cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    of_text = stored(cores.join(repeated, "core").groupBy("text_key").agg(F.collect_set("core").alias("cores")), "texts-with-cores")
+    segments = stored(texts.mapInArrow(segment_rows, "text_key long, core long, whole long, start long, end long"), "word-segments")
+    repeated = segments.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("same")).where("n > 1")
+    found = stored(segments.join(repeated, "core").select("text_key", "core", "start", "end", "same"), "repeated-word-segments")
+    of_text = stored(found.where("not same").groupBy("text_key").agg(F.collect_set("core").alias("cores")), "texts-with-cores")
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,8 +277,9 @@ def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
     likely = probably_among(texts, of_text, "text_key").join(of_text, "text_key")
     windows = stored(likely.mapInArrow(window_rows, "text_key long, start long, end long, window long"), "word-windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    spans = windows.join(twice, "window").select("text_key", F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")).alias("span"))
-    return stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_set("span")).alias("spans")), "repeated-word-spans")
+    spans = windows.join(twice, "window").select("text_key", "start", "end").union(found.where("same").select("text_key", "start", "end"))
+    span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
+    return stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_set(span)).alias("spans")), "repeated-word-spans")
 
 
 def cut_repeats(docs: DataFrame, length: int = 400, reach: int = 80, most_segments: int = GROUP_SEGMENTS, words: int | None = None) -> DataFrame:
