@@ -39,6 +39,7 @@ from runlens.llm.arrays import BASE, SubstringHashes, mix, text_bytes, text_slic
 from runlens.llm.near_duplicates import probably_among
 from runlens.llm.storage import stored, with_text
 
+SLICE_BYTES = 2_000_000  # of text at a time, for each of which hashing takes some 80 bytes of memory
 SHARD_SEGMENTS = 2_000
 GROUP_SEGMENTS = 8_000
 TERMINATOR, FIRST_CORE = 0, 257
@@ -152,7 +153,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, reach: int = 80, most_seg
 
     def core_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 s = segments(*text_bytes(part["text"]), length, reach)
                 yield pa.RecordBatch.from_arrays([part["text_key"].take(pa.array(s["row"])), pa.array(s["core"]), pa.array(s["whole"])], ["text_key", "core", "whole"])
 
@@ -165,7 +166,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, reach: int = 80, most_seg
     def open_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of settled windows (core null), and the segments that are still open with their sides."""
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 data, offsets = text_bytes(part["text"])
                 s = segments(data, offsets, length, reach)
                 out: dict[str, list] = {k: [] for k in ("text_key", "start", "windows", "core", "whole", "left", "right")}
@@ -250,7 +251,7 @@ def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
 
     def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 found = word_windows(part["text"], words)
                 first = np.unique(found["at"], return_index=True)[1]
                 last = np.append(first[1:], len(found["at"]))[: len(first)] - 1
@@ -266,7 +267,7 @@ def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
 
     def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 found = word_windows(part["text"], words)
                 cuts = np.searchsorted(found["row"], np.arange(part.num_rows + 1))
                 own = [np.isin(found["core"][a:b], np.array(c, np.int64)) for a, b, c in zip(cuts, cuts[1:], part["cores"].to_pylist())]
