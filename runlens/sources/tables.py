@@ -80,6 +80,15 @@ CHAT_SESSIONS = T.StructType([
     T.StructField("session_id", T.LongType()),
 ])
 
+AGENT_ROUNDS = T.StructType([
+    T.StructField("round_id", T.LongType(), False),
+    T.StructField("request_id", T.LongType(), False),
+    T.StructField("round", T.IntegerType(), False),
+    T.StructField("responded_at", TS, False),
+    T.StructField("finish_reason", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 HIT = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("chunk_index", T.IntegerType()),
@@ -103,6 +112,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sql_tool_calls": SQL_TOOL_CALLS,
     "kb_searches": KB_SEARCHES,
     "chat_sessions": CHAT_SESSIONS,
+    "agent_rounds": AGENT_ROUNDS,
     "tool_results": TOOL_RESULTS,
 }
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["jobs", "job_runs", "kb_files", "serving_log", "sql_tool_calls", "kb_searches", "chat_sessions", "tool_results"]
+TABLES = ["jobs", "job_runs", "kb_files", "serving_log", "sql_tool_calls", "kb_searches", "chat_sessions", "agent_rounds", "tool_results"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

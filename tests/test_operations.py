@@ -14,7 +14,8 @@ from runlens.operators import incidents, mentions, schedules
 from runlens.plans import operations
 from tests.compare import assert_same
 
-NAMES = ["failure_incidents", "owner_failure_digest", "job_demand", "search_click_through"]
+NAMES = ["failure_incidents", "owner_failure_digest", "job_demand", "search_click_through",
+         "cluster_load_hourly", "kb_document_usage", "answer_questions_with_agent", "frequent_questions"]
 
 
 @pytest.mark.parametrize("name", NAMES)
