@@ -7,6 +7,9 @@ guest in every other cell whose plane is near enough, and each vector meets all
 its own cell, so none is missed. A cell's vectors are dealt over blocks of bounded size, and blocks
 are multiplied in pairs.
 
+Only vectors of one length can be compared. Those of the most common length are dealt over cells as
+above; each other length is a cell of its own.
+
 A product of two blocks gives each vector its number of links, and a spanning forest of the links
 instead of every pair. Vectors that are null, zero or hold null or non-finite components link with
 nothing. Rows with the same vec_id count as one node; rows without a vec_id keep null results.
@@ -18,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.components import smallest_reachable
 from runlens.llm.storage import stored
-from runlens.llm.vectors import matrix_of, usable_vectors
+from runlens.llm.vectors import finite_vectors, matrix_of, most_common_length
+from runlens.operators.components import smallest_reachable
 
 CELL_ROWS, BLOCK_ROWS = 4096, 1024
 
@@ -62,13 +66,13 @@ def forest(close: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndar
 def vector_links(df: DataFrame, cosine: float = 0.95, sample: int = 10_000) -> DataFrame:
     """Return vec_id, n_links and component_id for every row: the vectors at a cosine of ``cosine`` or more,
     and the smallest vec_id that links lead to."""
-    vectors = usable_vectors(df).where(F.exists("vector", lambda x: x != 0)).distinct()
+    vectors = finite_vectors(df).where(F.exists("vector", lambda x: x != 0)).distinct()
     same = stored(vectors.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("id")), "different-vectors")
-    chosen = same.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
+    length, count = most_common_length(same)
+    chosen = same.where(F.size("vector") == length).orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toArrow()
     everyone = df.select(F.col("vec_id").cast("long").alias("vec_id"))
     if not chosen.num_rows:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    count = same.count()
     centres = spherical_centres(unit(matrix_of(chosen["vector"])), max(1, min(512, count // CELL_ROWS)))
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     reach = np.sqrt(2 - 2 * cosine) + 1e-9
@@ -76,6 +80,12 @@ def vector_links(df: DataFrame, cosine: float = 0.95, sample: int = 10_000) -> D
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for the vector's own cell, and one as a guest for each cell that a link of it may lie in."""
         for batch in batches:
+            sizes = pc.list_value_length(batch["vector"])
+            other = batch.filter(pc.not_equal(sizes, length))
+            if other.num_rows:
+                cell = pc.negate(pc.list_value_length(other["vector"])).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([*other.columns, cell, pa.array(np.zeros(other.num_rows, bool))], [*other.schema.names, "cell", "guest"])
+            batch = batch.filter(pc.equal(sizes, length))
             if batch.num_rows:
                 rows = unit(matrix_of(batch["vector"]))
                 near = rows @ centres.T
@@ -87,7 +97,7 @@ def vector_links(df: DataFrame, cosine: float = 0.95, sample: int = 10_000) -> D
 
     placed = stored(same.select("id", "copies", "vector").mapInArrow(place, "id long, copies long, vector array<double>, cell long, guest boolean"), "placed-vectors")
     sizes = placed.groupBy("cell", "guest").agg(F.count("*").alias("n"))
-    dealt = placed.join(F.broadcast(sizes), ["cell", "guest"])  # at most two rows for each of 512 cells
+    dealt = placed.join(F.broadcast(sizes), ["cell", "guest"])  # at most two rows for each of 512 cells, and one for each other length
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS)))
 
     def pack(rows: pa.Table) -> pa.Table:

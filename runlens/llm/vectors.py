@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(df: DataFrame) -> DataFrame:
-    """Return vec_id and ``vector`` (doubles) of the rows that have an id and a vector of finite numbers.
-
-    Vectors of another length than most can't be compared and are left out as well.
-    """
+def finite_vectors(df: DataFrame) -> DataFrame:
+    """Return vec_id and ``vector`` (doubles) of the rows that have an id and a vector of finite numbers."""
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     vectors = df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    vectors = vectors.where("vec_id is not null and size(vector) > 0").where(F.forall("vector", number))
-    most = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return vectors.where(F.size("vector") == (most.length if most else 0))
+    return vectors.where("vec_id is not null and size(vector) > 0").where(F.forall("vector", number))
+
+
+def most_common_length(vectors: DataFrame) -> tuple[int, int]:
+    """The length that most vectors have, and how many have it."""
+    most = vectors.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length").first()
+    return (most.length, most.n) if most else (0, 0)
+
+
+def usable_vectors(df: DataFrame) -> DataFrame:
+    """Finite vectors of the length that most have; the others can't be compared with them."""
+    vectors = finite_vectors(df)
+    return vectors.where(F.size("vector") == most_common_length(vectors)[0])
 
 
 def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

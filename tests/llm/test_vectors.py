@@ -44,4 +44,8 @@ def test_links(spark, rows, monkeypatch, cell_rows):
     assert [found[i].n_links for i in ids] == (close.sum(1) - 1).tolist()
     assert [found[i].component_id for i in ids] == component.tolist()
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(1000, 1007))
+    other = [(i, [1.0, float(i // 2 % 2), 0.5], 0, "x") for i in range(2000, 2006)]  # another length: 0, 1, 4 and 5 are equal, so are 2 and 3
+    more = {r.vec_id: r for r in vector_duplicates.vector_links(df.union(spark.createDataFrame(other, SCHEMA))).collect()}
+    assert [(more[2000 + i].n_links, more[2000 + i].component_id - 2000) for i in range(6)] == [(3, 0), (3, 0), (1, 2), (1, 2), (3, 0), (3, 0)]
+    assert all(more[i] == r for i, r in found.items())
     assert len(found) == len(rows) and vector_duplicates.vector_links(df.where("false")).count() == 0
