@@ -2,9 +2,9 @@
 
 Equal vectors are merged first. K-means on the unit sphere, fitted on a bounded sample, gives
 every vector the cell of its nearest centre. Two vectors that are close enough may still lie in
-different cells, but then both lie near the plane between the two centres. A vector is therefore a
-guest in every other cell whose plane is near enough, and each vector meets all its links within
-its own cell, so none is missed. A cell's vectors are dealt over blocks of bounded size, and blocks
+different cells, but then both lie near the plane between the two centres. One of the two cells is
+the host: the other's vectors are guests there if they lie near enough to the plane. So every two
+vectors that may be linked meet, in one cell and once. A cell's vectors are dealt over blocks of bounded size, and blocks
 are multiplied in pairs.
 
 Only vectors of one length can be compared. Those of the most common length are dealt over cells as
@@ -76,6 +76,8 @@ def vector_links(df: DataFrame, cosine: float = 0.95, sample: int = 10_000) -> D
     centres = spherical_centres(unit(matrix_of(chosen["vector"])), max(1, min(512, count // CELL_ROWS)))
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     reach = np.sqrt(2 - 2 * cosine) + 1e-9
+    own, other = np.indices(apart.shape)
+    hosts = (own == other) | ((other < own) == ((own + other) % 2 == 1))  # of two cells, one; each hosts about half of the others
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for the vector's own cell, and one as a guest for each cell that a link of it may lie in."""
@@ -90,7 +92,8 @@ def vector_links(df: DataFrame, cosine: float = 0.95, sample: int = 10_000) -> D
                 rows = unit(matrix_of(batch["vector"]))
                 near = rows @ centres.T
                 own = near.argmax(1)
-                row, cell = np.nonzero(near.max(1)[:, None] - near <= reach * apart[own] + 1e-9)
+                meets = near.max(1)[:, None] - near <= reach * apart[own] + 1e-9
+                row, cell = np.nonzero(meets & hosts[own])
                 take = pa.array(row)
                 columns = [batch["id"].take(take), batch["copies"].take(take), batch["vector"].take(take), pa.array(cell), pa.array(own[row] != cell)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "vector", "cell", "guest"])
@@ -103,28 +106,32 @@ def vector_links(df: DataFrame, cosine: float = 0.95, sample: int = 10_000) -> D
     def pack(rows: pa.Table) -> pa.Table:
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
         return pa.table({
-            **{c: rows[c].slice(0, 1) for c in ("cell", "guest")}, "ids": pa.array([ids.tobytes()]),
+            **{c: rows[c].slice(0, 1) for c in ("cell", "guest", "block")}, "ids": pa.array([ids.tobytes()]),
             "copies": pa.array([copies.tobytes()]), "rows": pa.array([unit(matrix_of(rows["vector"])).tobytes()]),
         })
 
-    blocks = dealt.groupBy("cell", "guest", "block").applyInArrow(pack, "cell long, guest boolean, ids binary, copies binary, rows binary")
+    blocks = dealt.groupBy("cell", "guest", "block").applyInArrow(pack, "cell long, guest boolean, block long, ids binary, copies binary, rows binary")
     blocks = stored(blocks, "vector-blocks")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                one, two, copies = (np.frombuffer(batch[c][i].as_py(), np.int64) for c in ("ids", "other_ids", "other_copies"))
+                one, two, copies, other_copies = (np.frombuffer(batch[c][i].as_py(), np.int64) for c in ("ids", "other_ids", "copies", "other_copies"))
                 left, right = (np.frombuffer(batch[c][i].as_py(), float).reshape(len(n), -1) for c, n in (("rows", one), ("other_rows", two)))
                 close = (left @ right.T >= cosine) | (one[:, None] == two)
-                ids, links = one, close @ copies
+                row, column = np.nonzero(close)
+                ids, links = one, np.bincount(row, other_copies[column], len(one))
+                if not np.array_equal(one, two):  # within one block, the rows have counted every link already
+                    ids, links = np.concatenate([one, two]), np.concatenate([links, np.bincount(column, copies[row], len(two))])
                 node, low = forest(close, one, two)
-                counted = np.concatenate([links, np.zeros(len(node), np.int64)])
+                counted = np.concatenate([links, np.zeros(len(node))]).astype(np.int64)
                 ids, low = np.concatenate([ids, node]), np.concatenate([ids, low])
                 tells = (counted > 0) | (ids != low)  # the others change neither sums nor links
                 yield pa.RecordBatch.from_arrays([pa.array(x[tells]) for x in (ids, counted, low)], ["id", "n", "low"])
 
-    other = blocks.select("cell", *(F.col(c).alias(f"other_{c}") for c in ("ids", "copies", "rows")))
-    pairs = blocks.where("not guest").select("cell", "ids", "rows").join(other, "cell").drop("cell")
+    other = blocks.select("cell", *(F.col(c).alias(f"other_{c}") for c in ("guest", "block", "ids", "copies", "rows")))
+    pairs = blocks.where("not guest").join(other, "cell").where("other_guest or other_block >= block")
+    pairs = pairs.select("ids", "copies", "rows", "other_ids", "other_copies", "other_rows")
     met = stored(pairs.mapInArrow(multiply, "id long, n long, low long"), "vector-links")
     counts = met.groupBy("id").agg((F.sum("n") - 1).alias("n_links"))  # a vector meets itself once
     copies = stored(vectors.join(same, "vector").select("vec_id", "id"), "vector-copies")

@@ -31,9 +31,10 @@ def test_search(spark, rows):
     assert nearest_vectors.search(vectors.where("false"), vectors, k=7).count() == 0
 
 
-@pytest.mark.parametrize("cell_rows", [20, 4096])
-def test_links(spark, rows, monkeypatch, cell_rows):
+@pytest.mark.parametrize("cell_rows,block_rows", [(20, 1024), (100, 16)])
+def test_links(spark, rows, monkeypatch, cell_rows, block_rows):
     monkeypatch.setattr(vector_duplicates, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(vector_duplicates, "BLOCK_ROWS", block_rows)
     df = spark.createDataFrame(rows, SCHEMA)
     found = {r.vec_id: r for r in vector_duplicates.vector_links(df).collect()}
     ids, vectors = np.arange(300), np.array([r[1] for r in rows[:300]])
