@@ -62,7 +62,9 @@ def alike_links(sets: DataFrame, most_terms: int = 15) -> DataFrame:
     Sets of more than ``most_terms`` terms have too many parts. They meet the others by their rarest terms, of
     which two alike sets must share one, and are compared.
     """
-    sized = sets.select("id", "terms", F.size("terms").alias("n"))
+    # A few sets have many parts, so they are dealt over all tasks first.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = sets.select("id", "terms", F.size("terms").alias("n")).repartition(tasks, "id")
     # A part's key is the exclusive or of its terms' hashes, so a term is taken out by adding it again.
     hashes = F.transform("terms", lambda t: F.struct(F.xxhash64(t).alias("x"), F.xxhash64(t, F.lit("second")).alias("y")))
     key = F.aggregate("hashes", F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y")),
