@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from runlens.sources.tables import ntz_literal
 
 #: Lowest and highest number of minute, hour, day of month, month and day of week, where 0 and 7 are Sunday.
 CRON_RANGES = ((0, 59), (0, 23), (1, 31), (1, 12), (0, 7))
 CRON_ITEM = re.compile(r"(?:(\*)|([0-9]+)-([0-9]+))(?:/([0-9]+))?|([0-9]+)", re.ASCII)
-SCHEDULE = T.StructType([
-    *(T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("minutes", "days", "months", "weekdays")),
-    T.StructField("either", T.BooleanType()),
-])
+CALENDAR = ("minutes", "days", "minutes_until", "days_before")
 
 
 def cron_field(text: str, low: int, high: int) -> set[int] | None:
@@ -52,45 +50,64 @@ def cron_schedule(text: str | None) -> tuple | None:
     return sorted(60 * h + m for h in hours for m in minutes), sorted(days), sorted(months), sorted({d % 7 for d in weekdays}), either
 
 
-@F.pandas_udf(SCHEDULE)
-def _schedules(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([cron_schedule(t) or (None,) * 5 for t in texts], columns=SCHEDULE.fieldNames())
+def calendars(crons: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """When each distinct ``schedule_cron`` is due from ``first`` to ``last``, as ``(schedule_cron, c)``; texts that aren't schedules have none.
 
+    A schedule has the same minutes on every day that it is due. So ``c`` has its minutes of the day and
+    its days, counted from ``first``, and how many of them there are until each minute and before each day.
+    """
+    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    day, month, week = (np.array(x) for x in zip(*((d.day, d.month, d.isoweekday() % 7) for d in dates)))
+
+    def calendar(text: str) -> tuple | None:
+        schedule = cron_schedule(text)
+        if schedule is None:
+            return None
+        minutes, days, months, weekdays, either = schedule
+        by_date, by_week = np.isin(day, days), np.isin(week, weekdays)
+        due = np.isin(month, months) & (by_date | by_week if either else by_date & by_week)
+        return text, minutes, np.flatnonzero(due), np.searchsorted(minutes, np.arange(1440), "right"), np.cumsum([0, *due])
 
-def due_times(crons: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Every due minute from ``start`` until before ``end`` of each distinct ``schedule_cron``, as ``(schedule_cron, due_at)``.
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(filter(None, map(calendar, batch["schedule_cron"])), columns=["schedule_cron", *CALENDAR])
 
-    A schedule that is never due has one row without a time; texts that aren't schedules have none.
-    """
-    found = crons.select("schedule_cron").where("schedule_cron is not null").distinct().withColumn("s", _schedules("schedule_cron")).where("s.minutes is not null")
-    days = F.sequence(F.lit(start.date()), F.lit(end.date()))
+    texts = crons.select("schedule_cron").where("schedule_cron is not null").distinct()
+    listed = texts.mapInPandas(found, ", ".join(["schedule_cron string", *(f"{name} array<int>" for name in CALENDAR)]))
+    return listed.select("schedule_cron", F.struct(*CALENDAR).alias("c"))
 
-    def matches(day):
-        by_date, by_week = F.array_contains("s.days", F.dayofmonth(day)), F.array_contains("s.weekdays", F.dayofweek(day) - 1)
-        return F.array_contains("s.months", F.month(day)) & F.when(F.col("s.either"), by_date | by_week).otherwise(by_date & by_week)
 
-    due = found.select("schedule_cron", "s.minutes", F.explode(F.filter(days, matches)).alias("day")).select("schedule_cron", "day", F.explode("minutes").alias("minute"))
-    at = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("minute"))
-    due = due.select("schedule_cron", at.alias("due_at")).where((F.col("due_at") >= ntz_literal(start)) & (F.col("due_at") < ntz_literal(end)))
-    return found.select("schedule_cron").join(due, "schedule_cron", "left")
+def due_until(at: Column, first: dt.date) -> Column:
+    """How many due times the calendar ``c``, which begins on ``first``, has until ``at``, itself included."""
+    day, minute = F.datediff(at, F.lit(first)), F.hour(at) * 60 + F.minute(at)
+    before, n = F.get("c.days_before", day), F.size("c.minutes")
+    today = (F.get("c.days_before", day + 1) - before) * F.get("c.minutes_until", minute)
+    return F.when(day < 0, 0).when(day >= F.size("c.days_before") - 1, F.size("c.days") * n).otherwise(before * n + today)
 
 
 def schedule_adherence(jobs: DataFrame, runs: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """How many scheduled starts each job made or missed.
 
-    A due time is met by a scheduled run that starts before the next one. Runs are first reduced to
-    the minutes in which any started, so a job's times are no more than the period has minutes,
-    however often it ran.
+    A due time is met by a scheduled run that starts before the next one. Due times are numbered by the
+    calendar of their schedule and never listed for a job: each run tells the number of the time that it
+    met, and the missed ones are the rest.
     """
-    due = jobs.select("job_id", "created_at", "schedule_cron").join(due_times(jobs, start, end), "schedule_cron")
-    due = due.select("job_id", F.when(F.col("created_at").isNull() | (F.col("due_at") >= F.col("created_at")), F.col("due_at")).alias("at"), F.lit(False).alias("ran"))
+    first, instant = start.date(), F.make_dt_interval(secs=F.lit(0.000001))
+    before = lambda at: due_until(at - instant, first)
+    own = jobs.select("job_id", "created_at", "schedule_cron").join(calendars(jobs, first, end.date()), "schedule_cron")
+    # Due times are those numbered over ``low`` and up to ``high``.
+    own = own.withColumns({"high": before(ntz_literal(end)), "low": F.greatest(before(ntz_literal(start)), before(F.col("created_at")))})
     started = runs.where((F.col("triggered_by") == "SCHEDULE") & (F.col("start_time") >= ntz_literal(start)) & (F.col("start_time") < ntz_literal(end)))
     minute = F.col("start_time") - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), "start_time"))
-    started = started.select("job_id", minute.alias("at"), F.lit(True).alias("ran")).distinct().join(due.select("job_id").distinct(), "job_id", "left_semi")
-    followed = F.coalesce(F.lead("ran").over(Window.partitionBy("job_id").orderBy("at", "ran")), F.lit(False))
-    times = due.union(started).withColumn("met", followed)
-    is_due = ~F.col("ran") & F.col("at").isNotNull()
-    return times.groupBy("job_id").agg(
-        F.count_if(is_due).alias("due"), F.count_if(is_due & F.col("met")).alias("met"), F.count_if(is_due & ~F.col("met")).alias("missed"),
-        F.max(F.when(is_due & ~F.col("met"), F.col("at"))).alias("last_missed"),
-    )
+    started = started.select("job_id", minute.alias("at")).distinct()
+    met = started.join(own, "job_id").select("job_id", "low", "high", due_until(F.col("at"), first).alias("number")).where("number > low").distinct()
+    # Without a gap, the latest due times that were met are numbered from ``high`` down.
+    place = F.row_number().over(Window.partitionBy("job_id").orderBy(F.col("number").desc()))
+    met = met.withColumn("unbroken", F.col("number") == F.col("high") - place + 1)
+    met = met.groupBy("job_id").agg(F.count("*").alias("met"), F.count_if("unbroken").alias("unbroken"))
+    out = own.join(met, "job_id", "left").fillna(0, ["met", "unbroken"]).withColumn("due", F.greatest(F.col("high") - F.col("low"), F.lit(0)).cast("long"))
+    last = (F.col("high") - F.col("unbroken") - 1).cast("int")
+    n = F.size("c.minutes")
+    day = F.date_add(F.lit(first), F.get("c.days", F.floor(last / n).cast("int")))
+    last_missed = day.cast("timestamp_ntz") + F.make_dt_interval(mins=F.get("c.minutes", last % n))
+    return out.select("job_id", "due", "met", (F.col("due") - F.col("met")).alias("missed"), F.when(F.col("due") > F.col("met"), last_missed).alias("last_missed"))

@@ -95,3 +95,14 @@ def test_markdown_tables(spark):
     found = {r.g: r.table for r in markdown_tables(rows, "g", ["n", "t"], [F.col("n").asc()], most=2, groups=groups).collect()}
     head = "| n | t |\n|---|---|\n"
     assert found == {"a": head + "| 1 | one two  |\n| 2 | x\\|y |", "b": NO_ROWS, None: head + "| 1 |  |"}
+
+
+def test_due_times_are_not_listed_for_each_job(spark):
+    """A year of minutes for many jobs is counted from one calendar, not row by row."""
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    jobs = spark.range(20_000).select(F.col("id").alias("job_id"), F.lit("* * * * *").alias("schedule_cron"), F.lit(None).cast("timestamp_ntz").alias("created_at"))
+    runs = spark.createDataFrame([(1, 7, "SCHEDULE", dt.datetime(2024, 12, 31, 23, 59, 30)), (2, 7, "SCHEDULE", dt.datetime(2024, 12, 31, 23, 57))],
+                                 "run_id long, job_id long, triggered_by string, start_time timestamp_ntz")
+    found = {tuple(r)[1:]: r.n for r in schedules.schedule_adherence(jobs, runs, start, end).groupBy("due", "met", "missed", "last_missed").agg(F.count("*").alias("n")).select("n", "due", "met", "missed", "last_missed").collect()}
+    minutes = 366 * 1440
+    assert found == {(minutes, 0, minutes, dt.datetime(2024, 12, 31, 23, 59)): 19_999, (minutes, 2, minutes - 2, dt.datetime(2024, 12, 31, 23, 58)): 1}
