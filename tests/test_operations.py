@@ -106,3 +106,15 @@ def test_due_times_are_not_listed_for_each_job(spark):
     found = {tuple(r)[1:]: r.n for r in schedules.schedule_adherence(jobs, runs, start, end).groupBy("due", "met", "missed", "last_missed").agg(F.count("*").alias("n")).select("n", "due", "met", "missed", "last_missed").collect()}
     minutes = 366 * 1440
     assert found == {(minutes, 0, minutes, dt.datetime(2024, 12, 31, 23, 59)): 19_999, (minutes, 2, minutes - 2, dt.datetime(2024, 12, 31, 23, 58)): 1}
+
+
+def test_shared_names_make_no_pairs_of_text_and_job(spark):
+    """A text that names many jobs at once is one row until it is counted; a job's id beside its name doesn't count twice."""
+    jobs = spark.range(1, 2001).select(F.col("id").alias("job_id"), F.lit("Nightly Load").alias("job_name"))
+    texts = [f"why did nightly load fail on day {i + 5000}?" for i in range(300)] + ["is 7 the nightly load?", "job 8"]
+    searches = spark.createDataFrame([(i, i, None, t, 4) for i, t in enumerate(texts)], "search_id long, request_id long, searched_at timestamp_ntz, query_text string, num_results int")
+    none = spark.createDataFrame([], "call_id long, request_id long, called_at timestamp_ntz, sql_text string")
+    log = spark.createDataFrame([], "request_id long, messages array<struct<role: string, content: string>>, timestamp timestamp_ntz")
+    assert mentions.name_mentions(searches, jobs, "query_text").count() == 303
+    found = {r.job_id: r.searches for r in mentions.job_demand(jobs, log, searches, none).collect()}
+    assert found == {j: 302 if j == 8 else 301 for j in range(1, 2001)}
