@@ -8,7 +8,9 @@ batches; each document is still one row, spread across tasks like any other.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,11 +74,13 @@ def line_windows(text: str | None, size: int = 800, overlap: int = 100, lookback
         start = end - overlap
 
 
-LINE_WINDOW_TYPE = T.ArrayType(T.StructType([
+LINE_WINDOW = T.StructType([
+    T.StructField("chunk_index", T.IntegerType()),
     T.StructField("start_offset", T.IntegerType()),
     T.StructField("end_offset", T.IntegerType()),
     T.StructField("content", T.StringType()),
-]))
+])
+TEXTS_AT_ONCE = 100
 
 
 def chunk_by_line(docs: DataFrame, size: int = 800, overlap: int = 100, text_col: str = "raw_content") -> DataFrame:
@@ -89,19 +93,20 @@ def chunk_by_line(docs: DataFrame, size: int = 800, overlap: int = 100, text_col
     if overlap > int(0.8 * size):
         raise ValueError("line-aware chunking needs overlap <= 0.8 * size to make progress")
 
-    @F.pandas_udf(LINE_WINDOW_TYPE)
-    def windows(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [
-            {"start_offset": s, "end_offset": e, "content": c} for s, e, c in line_windows(t, size, overlap)
-        ])
-
     keep = [c for c in docs.columns if c != text_col]
-    exploded = docs.select(*keep, F.posexplode(windows(F.col(text_col))).alias("chunk_index", "w"))
-    return exploded.select(
-        *keep, F.col("chunk_index").cast("int").alias("chunk_index"),
-        F.col("w.start_offset").alias("start_offset"), F.col("w.end_offset").alias("end_offset"),
-        F.col("w.content").alias("content"),
-    )
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few texts at a time, so that memory doesn't grow with the batch.
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                found = [(row, i, *window) for row, text in enumerate(some[text_col].to_pylist()) for i, window in enumerate(line_windows(text, size, overlap))]
+                if found:
+                    row, *columns = zip(*found)
+                    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.string())
+                    yield pa.RecordBatch.from_arrays([*(some[c].take(pa.array(row)) for c in keep), *map(pa.array, columns, kinds)], [*keep, *LINE_WINDOW.names])
+
+    return docs.mapInArrow(windows, T.StructType([*(docs.schema[c] for c in keep), *LINE_WINDOW]))
 
 
 def chunk_id(source_file: Column, chunk_index: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from runlens.operators import chunking
 from runlens.operators.chunking import chunk_by_line, chunk_fixed, line_windows
 from runlens.plans import knowledge_base as kbp
 from tests.compare import assert_same
@@ -59,3 +60,12 @@ def test_chunk_by_line_numbering(spark):
     df = spark.createDataFrame([("f.md", "a" * 1000), ("g.md", ""), ("h.md", None)], "source_file string, raw_content string")
     rows = chunk_by_line(df).orderBy("source_file", "chunk_index").collect()
     assert [(r.source_file, r.chunk_index, r.start_offset, r.end_offset) for r in rows] == [("f.md", 0, 0, 800), ("f.md", 1, 700, 1000)]
+
+
+def test_line_chunks_leave_in_small_batches(spark, monkeypatch):
+    """Texts are cut a few at a time; texts without chunks and the other columns stay in step."""
+    monkeypatch.setattr(chunking, "TEXTS_AT_ONCE", 3)
+    texts = [None if i % 5 == 0 else " " * i if i % 5 == 1 else f"line {i}\n" * (40 * i) for i in range(23)]
+    docs = spark.createDataFrame([(f"f{i}", t, i) for i, t in enumerate(texts)], "source_file string, raw_content string, n int").coalesce(1)
+    found = sorted((r.n, r.source_file, r.chunk_index, (r.start_offset, r.end_offset, r.content)) for r in chunking.chunk_by_line(docs).collect())
+    assert found == [(n, f"f{n}", i, w) for n, t in enumerate(texts) for i, w in enumerate(chunking.line_windows(t))]
