@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from runlens.functions.formatting import escape_cell, format_duration, format_tags, parse_tags, document_name, parse_document_name
-from runlens.operators import sql_tools
+from runlens.operators import reports, sql_tools
 from runlens.plans import reports as rp
 from tests.compare import assert_same
 
@@ -72,3 +73,11 @@ def test_render_job_reports_writes_files(spark, sf0001):
     assert ledger and all(r.error is None and r.bytes > 0 for r in ledger)
     names = {r.file_name for r in ledger}
     assert len(names) == len(ledger)
+
+
+def test_reports_are_written_a_few_at_a_time(tmp_path):
+    batch = pa.RecordBatch.from_pydict({"file_name": [f"{i}.md" for i in range(249)] + ["a/b.md"], "markdown": [f"# {i}" for i in range(250)]})
+    told = list(reports._write_files(f"file://{tmp_path}")([batch]))
+    assert [b.num_rows for b in told] == [reports.REPORTS_AT_ONCE] * 2 + [50]
+    assert [r["file_name"] for b in told for r in b.to_pylist() if r["error"]] == ["a/b.md"]
+    assert {p.name: p.read_text() for p in tmp_path.iterdir()} == {f"{i}.md": f"# {i}" for i in range(249)}
