@@ -69,3 +69,25 @@ def test_line_chunks_leave_in_small_batches(spark, monkeypatch):
     docs = spark.createDataFrame([(f"f{i}", t, i) for i, t in enumerate(texts)], "source_file string, raw_content string, n int").coalesce(1)
     found = sorted((r.n, r.source_file, r.chunk_index, (r.start_offset, r.end_offset, r.content)) for r in chunking.chunk_by_line(docs).collect())
     assert found == [(n, f"f{n}", i, w) for n, t in enumerate(texts) for i, w in enumerate(chunking.line_windows(t))]
+
+
+def test_vectors_of_many_texts_need_little_memory():
+    """A batch of texts is turned into vectors a few at a time, without an object for each text."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from runlens.functions.text import _vector_rows
+
+    slots = np.random.default_rng(1).integers(0, 256, 20_000 * 50)
+    lists = pa.ListArray.from_arrays(np.arange(20_001, dtype=np.int32) * 50, slots)
+    tracemalloc.start()
+    vectors = _vector_rows(lists, slots, None, 256, True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * vectors.nbytes
+    own = np.bincount(slots[-50:], minlength=256)
+    assert np.allclose(vectors[-1].as_py(), own / np.sqrt((own**2).sum()))
+    few = _vector_rows(pa.array([[3, 3, 1], None, []], pa.list_(pa.int64())), np.array([3, 3, 1]), None, 4, False)
+    assert few.to_pylist() == [[0, 1, 0, 2], [0] * 4, [0] * 4]
