@@ -132,6 +132,10 @@ def job_profile(jobs: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("duration_seconds").alias("max_duration_sec"),
         F.max_by(F.struct(*fields), newest).alias("_last"),
     )
+    return _profiles(jobs, agg, fields)
+
+
+def _profiles(jobs: DataFrame, agg: DataFrame, fields: list[str]) -> DataFrame:
     joined = jobs.join(agg, "job_id", "left")
     counts = ["total_runs", "success_runs", "failed_runs", "timedout_runs", "cancelled_runs"]
     return joined.select(
@@ -142,6 +146,7 @@ def job_profile(jobs: DataFrame, runs: DataFrame) -> DataFrame:
         "min_duration_sec",
         "max_duration_sec",
         *[F.col(f"_last.{c}").alias(LAST_RUN_FIELDS[c]) for c in fields],
+        *[c for c in ("recent_runs",) if c in agg.columns],
     )
 
 
@@ -242,13 +247,17 @@ def job_details(jobs: DataFrame, runs: DataFrame, recent_k: int = 10, errors_k:
     """Each job's profile with its recent runs and top errors attached as ordered lists.
 
     The lists are built from the already-limited top-k rows, so each holds at most ``k``
-    entries however many runs the job has.
+    entries however many runs the job has. The latest run is the first of them, so only they
+    need the runs' texts; the statistics are made from a few short columns.
     """
     known = catalog_runs(runs, jobs)
-    recent = _list_of(recent_runs(known, recent_k), "job_id", RECENT_FIELDS).withColumnRenamed("items", "recent_runs")
+    fields = [c for c in LAST_RUN_FIELDS if c != "run_id"]
+    newest = rank_newest(distinct_runs(known, "job_id", *RUN_LOG_COLUMNS[1:]), recent_k).withColumn("rank", F.col("rank").cast("int"))
+    newest = run_log_shape(newest.withColumn("_last", F.when(F.col("rank") == 1, F.struct(*fields))))
+    recent = newest.groupBy("job_id").agg(F.sort_array(F.collect_list(F.struct(*RECENT_FIELDS))).alias("recent_runs"), F.first("_last", ignorenulls=True).alias("_last"))
+    stats = run_aggregates(distinct_runs(known, "job_id", "status", "duration_seconds", "start_time")).drop("last_start")
     errors = _list_of(top_errors(known, errors_k), "job_id", ERROR_FIELDS).withColumnRenamed("items", "top_errors")
-    prof = job_profile(jobs, runs)
-    out = prof.join(recent, "job_id", "left").join(errors, "job_id", "left")
+    out = _profiles(jobs, stats.join(recent, "job_id", "left"), fields).join(errors, "job_id", "left")
     empty_recent = F.array().cast(out.schema["recent_runs"].dataType)
     empty_errors = F.array().cast(out.schema["top_errors"].dataType)
     return out.withColumns({

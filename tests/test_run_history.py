@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
 
 from runlens.plans import run_history as rh
@@ -27,3 +30,16 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, ordered, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_job_details_carry_the_texts_of_runs_once(spark):
+    from runlens.operators.run_stats import job_details
+
+    jobs = spark.createDataFrame([(1, "a"), (2, "b")], "job_id long, job_name string")
+    columns = "run_id long, job_id long, status string, start_time timestamp_ntz, end_time timestamp_ntz, duration_seconds long, triggered_by string, tasks string, error_message string, run_url string"
+    start = dt.datetime(2025, 1, 1)
+    runs = spark.createDataFrame([(i, 1, "SUCCESS", start + dt.timedelta(hours=i % 3), None, i, "api", "t", None, f"/{i}") for i in (1, 2, 2, 3, 5)], columns)
+    details = job_details(jobs, runs, recent_k=2)
+    assert len(re.findall(r"Aggregate \[[^\]]*run_url", details._jdf.queryExecution().optimizedPlan().toString())) == 1
+    found = {r.job_id: (r.total_runs, r.last_run_url, r.last_run_start, [x.run_id for x in r.recent_runs]) for r in details.collect()}
+    assert found == {1: (4, "/5", start + dt.timedelta(hours=2), [5, 2]), 2: (0, None, None, [])}
